@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each statement reads the project's tables as views named after them and is
+used by the tests to check the Spark jobs on real and odd data.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
