@@ -23,8 +23,8 @@ Execution plan
   numbers per still-active graph reach the Spark driver.
 * Every step's state is checkpointed reliably: the lineage stays one step
   long and survives the loss of executors.
-* The partition count follows the number of vertex rows, so small graphs do
-  not pay for thousands of empty tasks and large graphs still spread out.
+* The partition count follows the number of vertex and edge rows, so small
+  graphs do not pay for thousands of empty tasks and large graphs spread out.
 """
 
 from __future__ import annotations
@@ -45,6 +45,7 @@ from tripgraph.session import cut_lineage
 GID = "_gid"
 MAX_NAMED = 20  # vertices named in a coverage error
 VERTICES_PER_PARTITION = 20_000
+EDGES_PER_PARTITION = 40_000
 MAX_OBSERVED_GRAPHS = 64  # above this, per-graph figures come from a grouped collect
 
 
@@ -128,8 +129,17 @@ def pagerank(
         .distinct()
     )
 
-    # One job lists the graphs and their sizes: one row per graph.
-    sizes = v.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n")).collect()
+    # One job lists the graphs with their vertex and edge counts: one row per graph.
+    counted = (
+        v.groupBy(*group_cols)
+        .agg(F.count(F.lit(1)).alias("n"), F.lit(0).cast("long").alias("m"))
+        .unionByName(
+            e.groupBy(*group_cols).agg(F.lit(0).cast("long").alias("n"), F.count(F.lit(1)).alias("m"))
+        )
+        .groupBy(*group_cols)
+        .agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
+    )
+    sizes = [r for r in counted.collect() if r["n"] > 0]
     if not sizes:
         return _empty_result(v, group_cols)
     keys = [tuple(r[c] for c in group_cols) for r in sizes]
@@ -142,8 +152,7 @@ def pagerank(
     gmap = F.broadcast(
         spark.createDataFrame([(*k, i, n_of[i]) for i, k in enumerate(keys)], key_schema)
     )
-    total_vertices = sum(n_of.values())
-    parts = _partitions(spark, total_vertices)
+    parts = _partitions(spark, sum(n_of.values()), sum(int(r["m"]) for r in sizes))
 
     vg = _with_gid(v, gmap, group_cols).select(GID, "id", "n")
     eg = _with_gid(e, gmap, group_cols).select(
@@ -253,9 +262,11 @@ def pagerank(
     return PageRankResult(ranks=ranks, convergence=convergence)
 
 
-def _partitions(spark: SparkSession, vertex_rows: int) -> int:
+def _partitions(spark: SparkSession, vertex_rows: int, edge_rows: int) -> int:
+    """Enough partitions for the rank state and the transition table, at most the configured count."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, math.ceil(vertex_rows / VERTICES_PER_PARTITION)))
+    wanted = max(vertex_rows / VERTICES_PER_PARTITION, edge_rows / EDGES_PER_PARTITION)
+    return max(1, min(configured, math.ceil(wanted)))
 
 
 @contextmanager

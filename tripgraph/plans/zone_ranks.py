@@ -34,7 +34,6 @@ from tripgraph.operators.graph import (
     vertex_union,
 )
 from tripgraph.operators.pagerank import PageRankResult, pagerank
-from tripgraph.session import cut_lineage
 from tripgraph.sinks.csv import write_band_summary, write_ranks
 
 BAND = "cluster"
@@ -60,7 +59,8 @@ def fit_bands(
     trips: DataFrame, method: str = "lloyd", k: int = NUM_BANDS, seed: int = 1
 ) -> tuple[BandModel, DataFrame]:
     """Fit band centres from the trips' pickup-minute histogram."""
-    histogram = cut_lineage(pickup_minute_histogram(trips))
+    # At most 10,080 rows; kept in memory for the fit and the band table.
+    histogram = pickup_minute_histogram(trips).persist()
     if method == "lloyd":
         model = fit_deterministic_bands(histogram, k)
     elif method == "mllib":
@@ -75,7 +75,8 @@ def build_band_graphs(
 ) -> BandGraphs:
     model, histogram = fit_bands(trips, method, k, seed)
     banded = assign_bands(trips.select("PULocationID", "DOLocationID", "pickup_hour_of_week"), model)
-    edges = cut_lineage(od_edge_counts(banded, [BAND]))
+    # At most bands x zones^2 rows, reused by ranking and the graph reports.
+    edges = od_edge_counts(banded, [BAND]).persist()
     keys = [(j,) for j in model.nonempty_bands()]
     vertices = vertex_union(declared_zone_ids(zones), edges, [BAND], keys)
     return BandGraphs(
@@ -165,7 +166,7 @@ def band_graph_summary(graphs: BandGraphs) -> DataFrame:
 
 def whole_history_graph(trips: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The single trip graph over all history: vertices ``id`` and edges ``src, dst, weight``."""
-    edges = cut_lineage(od_edge_counts(trips, []))
+    edges = od_edge_counts(trips, []).persist()
     vertices = vertex_union(declared_zone_ids(zones), edges, [])
     return vertices, edges
 
@@ -180,7 +181,7 @@ def pagerank_by_weekday(trips: DataFrame, zones: DataFrame, **options) -> PageRa
     daily = trips.select(
         monday_weekday("pickup_datetime").cast("int").alias("weekday"), "PULocationID", "DOLocationID"
     )
-    edges = cut_lineage(od_edge_counts(daily, ["weekday"]))
+    edges = od_edge_counts(daily, ["weekday"]).persist()
     vertices = vertex_union(declared_zone_ids(zones), edges, ["weekday"])
     return pagerank(vertices, edges, ["weekday"], **options)
 
