@@ -188,12 +188,15 @@ def pagerank(
     last_err: dict[int, float] = {}
 
     with _co_partitioned_session(spark, parts):
+        # Materialise first, then hash-partition the materialised columns: the
+        # second checkpoint records a partitioning on exactly its own output
+        # columns, so every step's join reuses it instead of re-shuffling.
         trans = cut_lineage(
             eg.join(totals, [GID, "src"])
             .where(F.col("out_w") > 0)
             .select(GID, "src", "dst", (F.col("w") / F.col("out_w")).alias("prob"))
-            .repartition(parts, GID, "src")
         )
+        trans = cut_lineage(trans.repartition(parts, GID, "src"))
         state, figures = _checkpoint_with_figures(base.repartition(parts, GID, "id"), active, None)
         mass = {g: f[0] for g, f in figures.items()}
 
