@@ -225,10 +225,12 @@ def ingest_year(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFra
 def _ingest_selected(spark: SparkSession, data_dir: str, year: int, month: int | None) -> DataFrame:
     listing = read_feed_listing(spark, data_dir)
     chosen = feed.select_period(listing, year, month).where(feed.large_enough()).select(
-        F.col("path").alias("source_file"), F.col("month").cast("int").alias("month")
+        "path", F.col("month").cast("int").alias("month")
     )
-    cleaned = cleaning.clean_trips(_frames(spark, data_dir), keep=("provider", "source_file"))
-    return cleaned.join(chosen, "source_file").select("provider", "month", *CLEAN_COLUMNS)
+    frames = _source(spark, data_dir).frames_of_file_table(chosen)
+    cleaned = cleaning.clean_trips(frames, keep=("provider", "source_file"))
+    months = chosen.select(F.col("path").alias("source_file"), "month")
+    return cleaned.join(months, "source_file").select("provider", "month", *CLEAN_COLUMNS)
 
 
 # ------------------------------------------------------------------ bands
@@ -516,9 +518,7 @@ def refresh_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = read_processed_files(spark, data_dir)
     ingest = _feed_ingest(spark, data_dir, "refresh")
     ingest.setup(earlier)
-    backfill = [r["path"] for r in listing.join(earlier.select("path"), "path", "left_semi").collect()]
-    if backfill:
-        ingest.backfill(backfill)
+    ingest.backfill(listing.join(earlier.select("path"), "path", "left_semi"))
     output = new_work_path(spark, "zone-ranks")
     report = ingest.drain(lambda: read_feed_listing(spark, data_dir))
     if report.batches == 0:

@@ -154,8 +154,8 @@ def pagerank(
     )
     parts = _partitions(spark, sum(n_of.values()), sum(int(r["m"]) for r in sizes))
 
-    vg = _with_gid(v, gmap, group_cols).select(GID, "id", "n")
-    eg = _with_gid(e, gmap, group_cols).select(
+    vg = _with_gid(v, gmap, group_cols, n_of).select(GID, "id", "n")
+    eg = _with_gid(e, gmap, group_cols, n_of).select(
         GID, F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst"), "w"
     )
     totals = eg.groupBy(GID, "src").agg(F.sum("w").alias("out_w"))
@@ -188,15 +188,17 @@ def pagerank(
     last_err: dict[int, float] = {}
 
     with _co_partitioned_session(spark, parts):
-        # Materialise first, then hash-partition the materialised columns: the
-        # second checkpoint records a partitioning on exactly its own output
-        # columns, so every step's join reuses it instead of re-shuffling.
-        trans = cut_lineage(
+        # Cache first, then hash-partition the cached columns: the checkpoint
+        # then records a partitioning on exactly its own output columns, so
+        # every step's join reuses it instead of re-shuffling the table.
+        cached = (
             eg.join(totals, [GID, "src"])
             .where(F.col("out_w") > 0)
             .select(GID, "src", "dst", (F.col("w") / F.col("out_w")).alias("prob"))
+            .persist()
         )
-        trans = cut_lineage(trans.repartition(parts, GID, "src"))
+        trans = cut_lineage(cached.repartition(parts, GID, "src"))
+        cached.unpersist()
         state, figures = _checkpoint_with_figures(base.repartition(parts, GID, "id"), active, None)
         mass = {g: f[0] for g, f in figures.items()}
 
@@ -280,7 +282,13 @@ def _co_partitioned_session(spark: SparkSession, parts: int):
     would force a re-shuffle of the rank state and the transition table on
     every step. Previous settings are restored afterwards.
     """
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(parts)}
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(parts),
+        # The co-partitioned join beats re-broadcasting the transition table on
+        # every step; the explicit broadcast of per-graph figures still applies.
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     previous = {k: spark.conf.get(k, None) for k in settings}
     for k, val in settings.items():
         spark.conf.set(k, val)
@@ -346,19 +354,18 @@ def _undirected(e: DataFrame, group_cols: list[str], weight_col: str | None) ->
     return forward.unionByName(backward)
 
 
-def _with_gid(df: DataFrame, gmap: DataFrame, group_cols: list[str]) -> DataFrame:
+def _with_gid(
+    df: DataFrame, gmap: DataFrame, group_cols: list[str], sizes: dict[int, int] | None = None
+) -> DataFrame:
+    """Attach the graph number (and size) by joining the short key table."""
     if not group_cols:
-        return _single(df, gmap)
+        # An ungrouped input is graph 0.
+        out = df.withColumn(GID, F.lit(0))
+        return out.withColumn("n", F.lit(sizes[0]).cast("long")) if sizes else out
     cond = [df[c].eqNullSafe(gmap[c]) for c in group_cols]
     return df.join(gmap, cond).drop(*[gmap[c] for c in group_cols])
 
 
-def _single(df: DataFrame, gmap: DataFrame) -> DataFrame:
-    """An ungrouped graph is graph 0; its size is read from the one-row key table."""
-    n = gmap.first()["n"]
-    return df.withColumn(GID, F.lit(0)).withColumn("n", F.lit(n).cast("long"))
-
-
 def _vector_on_vertices(
     base: DataFrame, vector: DataFrame, group_cols: list[str], gmap: DataFrame, how: str
 ) -> DataFrame:

@@ -16,6 +16,25 @@ from pyspark.sql import functions as F
 from tripgraph.config import PROVIDERS
 
 
+# Longest file list passed to the Parquet reader as an IN filter; longer lists
+# are applied as a semi-join instead.
+MAX_LISTED_FILES = 10_000
+
+
+def rows_of_file_table(df: DataFrame, files: DataFrame, file_col: str = "path") -> DataFrame:
+    """Rows of ``df`` whose ``source_file`` is in the ``files`` table.
+
+    A short list (checked by counting it) becomes an ``IN`` filter that reaches
+    the Parquet reader, so row groups of other files are skipped; a longer one
+    is a semi-join, planned by adaptive execution with its runtime size check.
+    """
+    chosen = files.select(F.col(file_col).alias("source_file")).where(F.col("source_file").isNotNull()).distinct()
+    if chosen.limit(MAX_LISTED_FILES + 1).count() <= MAX_LISTED_FILES:
+        paths = sorted(r[0] for r in chosen.collect())
+        return df.where(F.col("source_file").isin(paths))
+    return df.join(chosen, "source_file", "left_semi")
+
+
 class TableTripSource:
     """Raw rows already landed as one table per provider with a ``source_file`` column."""
 
@@ -37,6 +56,10 @@ class TableTripSource:
         wanted = sorted(set(paths))
         return [(p, df.where(F.col("source_file").isin(wanted))) for p, df in self.tables.items()]
 
+    def frames_of_file_table(self, files: DataFrame, file_col: str = "path") -> list[tuple[str, DataFrame]]:
+        """Rows of the files listed in a DataFrame, which may be long."""
+        return [(p, rows_of_file_table(df, files, file_col)) for p, df in self.tables.items()]
+
 
 class ParquetFileTripSource:
     """Raw rows read straight from landed Parquet files.
