@@ -12,11 +12,15 @@ from collections import defaultdict
 import numpy as np
 
 from tests.helpers import run_sql
-from tripgraph.reference_sql import CLEAN_TRIPS_SQL
+from tripgraph.reference_sql import CLEAN_COLUMNS_SQL, CLEANED_ROWS, HARMONISED_ROWS
 
+CLEANED_WITH_FILES = f"WITH {HARMONISED_ROWS}, {CLEANED_ROWS} SELECT {CLEAN_COLUMNS_SQL}, source_file FROM clean"
 
-def cleaned_rows(data_dir: str) -> list[tuple]:
-    return run_sql(data_dir, CLEAN_TRIPS_SQL)[1]
+
+def cleaned_rows(data_dir: str, files: set[str] | None = None) -> list[tuple]:
+    """Cleaned rows (seven columns), optionally only those of the given source files."""
+    rows = run_sql(data_dir, CLEANED_WITH_FILES)[1]
+    return [r[:7] for r in rows if files is None or r[7] in files]
 
 
 def declared(data_dir: str) -> list[int]:
@@ -89,8 +93,8 @@ def power_iteration(
 class BandReference:
     """Bands, band graphs and ranks of one data folder, computed row by row."""
 
-    def __init__(self, data_dir: str):
-        rows = cleaned_rows(data_dir)
+    def __init__(self, data_dir: str, files: set[str] | None = None):
+        rows = cleaned_rows(data_dir, files)
         self.rows = rows
         self.declared = declared(data_dir)
         minutes = [minute_of(r[3]) for r in rows]
