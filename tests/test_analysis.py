@@ -214,3 +214,15 @@ def test_missing_vertices_and_vector_validation(spark, case):
         start_ok = negative == 0 and total > 0
         expected.append((n, missing, negative, total, start_ok, start_ok and missing == 0))
     assert_same_rows(spark_rows(jobs.vector_validation(spark, data_dir)), expected)
+
+
+def test_top_zone_names_follow_top_zones(spark, sf0001):
+    ids = {(r["cluster"], r["position"]): r["id"] for r in jobs.top_zones_by_band(spark, sf0001).collect()}
+    named = jobs.top_zone_names_by_band(spark, sf0001).collect()
+    assert {(r["cluster"], r["position"]): r["id"] for r in named} == ids
+    zones = {
+        r[0]: (r[1], r[2])
+        for r in run_sql(sf0001, "SELECT zone_id, trim(borough), trim(zone_name) FROM zones")[1]
+    }
+    for r in named:
+        assert (r["borough"], r["zone_name"]) == zones.get(r["id"], (None, None))

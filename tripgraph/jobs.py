@@ -233,6 +233,30 @@ def _ingest_selected(spark: SparkSession, data_dir: str, year: int, month: int |
     return cleaned.join(months, "source_file").select("provider", "month", *CLEAN_COLUMNS)
 
 
+def late_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider file: cleaned trips before, inside and after the month its name gives.
+
+    Months arrive late and clocks fail; this shows how much of each landed
+    file belongs elsewhere on the calendar. Files without a standard name have
+    no file month and count no trip as late or ahead.
+    """
+    cleaned = cleaning.clean_trips(_frames(spark, data_dir), keep=("provider", "source_file"))
+    month = F.to_date(
+        F.regexp_extract(feed.base_name("source_file"), r"_tripdata_(\d{4}-\d{2})\.parquet$", 1), "yyyy-MM"
+    )
+    pickup_month = F.trunc(F.col("pickup_datetime"), "month")
+    return (
+        cleaned.select("provider", "source_file", month.alias("file_month"), pickup_month.alias("m"))
+        .groupBy("provider", "source_file", "file_month")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count(F.when(F.col("m") == F.col("file_month"), 1)).alias("in_month"),
+            F.count(F.when(F.col("m") < F.col("file_month"), 1)).alias("late"),
+            F.count(F.when(F.col("m") > F.col("file_month"), 1)).alias("ahead"),
+        )
+    )
+
+
 # ------------------------------------------------------------------ bands
 
 
@@ -450,6 +474,20 @@ def top_zones_by_band(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return zr.top_zones(_band_ranks(spark, data_dir)[1].ranks, n)
 
 
+def top_zone_names_by_band(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ten highest-ranked zones of each band with borough and zone name.
+
+    Names are trimmed of trailing blanks; undeclared zones have no name.
+    """
+    zones = read_zones(spark, data_dir).select(
+        F.col("zone_id").cast("long").alias("id"),
+        F.trim("borough").alias("borough"),
+        F.trim("zone_name").alias("zone_name"),
+    )
+    top = zr.top_zones(_band_ranks(spark, data_dir)[1].ranks, n)
+    return top.join(zones, "id", "left").select("cluster", "position", "id", "borough", "zone_name", "rank")
+
+
 def ranks_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one Key,Value CSV per band (replacing the folder) and read them back."""
     output = _band_ranks(spark, data_dir)[2]

@@ -200,6 +200,20 @@ YEAR_2023_ROWS_SQL = _period_rows(2023, "0[1-9]|1[0-2]")
 
 STREAMED_PAIR_COUNTS_SQL = OD_TRIP_MATRIX_SQL
 
+LATE_TRIPS_PER_FILE_SQL = f"""WITH {HARMONISED_ROWS}, {CLEANED_ROWS},
+dated AS (
+    SELECT provider, source_file,
+           TRY_CAST(regexp_extract(regexp_extract(source_file, '[^/]*$'),
+                    '_tripdata_([0-9]{{4}}-[0-9]{{2}})\\.parquet$', 1) || '-01' AS DATE) AS file_month,
+           CAST(date_trunc('month', pickup_datetime) AS DATE) AS m
+    FROM clean
+)
+SELECT provider, source_file, file_month, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE m = file_month) AS BIGINT) AS in_month,
+       CAST(count(*) FILTER (WHERE m < file_month) AS BIGINT) AS late,
+       CAST(count(*) FILTER (WHERE m > file_month) AS BIGINT) AS ahead
+FROM dated GROUP BY provider, source_file, file_month"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_trips": CLEAN_TRIPS_SQL,
     "table_scan": CLEAN_TRIPS_SQL,
@@ -228,4 +242,5 @@ REFERENCE_SQL: dict[str, str] = {
     "processed_set_after_ingest": PROCESSED_AFTER_INGEST_SQL,
     "ingest_period": MONTH_2024_07_ROWS_SQL,
     "ingest_year": YEAR_2023_ROWS_SQL,
+    "late_trips_by_file": LATE_TRIPS_PER_FILE_SQL,
 }
