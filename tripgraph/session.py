@@ -13,8 +13,9 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def build_session(master: str | None = None, app_name: str = "tripgraph", **conf: str) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
-    ``conf`` entries override the defaults; keys use underscores for dots is not
-    supported, pass real Spark keys through a dict instead (``**{"k": "v"}``).
+    ``conf`` holds extra Spark settings by their full keys, passed as
+    ``build_session(master, **{"spark.sql.shuffle.partitions": "64"})``; they
+    override the defaults.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -9,6 +9,8 @@ distributed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,9 +51,8 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
-def _millis_to_ntz(millis: int):
-    import datetime as dt
-
+def _millis_to_ntz(millis: int) -> dt.datetime:
+    """File-system modification time (epoch milliseconds) as a wall-clock UTC time."""
     return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(millis))
 
 
