@@ -1,33 +1,39 @@
 import pytest
 
-from tripgraph.sinks.csv import read_band_summary, read_ranks, write_band_summary, write_ranks
+from tripgraph.sinks.csv import current_generation, read_band_summary, read_ranks, write_band_summary, write_ranks
 
 
-def test_rank_files_replace_the_whole_folder(spark, tmp_path):
-    out = str(tmp_path / "ranks")
+def test_new_rank_output_replaces_the_previous_one(spark, tmp_path):
+    root = str(tmp_path / "ranks")
     first = spark.createDataFrame(
         [(0, 1, 0.25), (0, 2, 0.75), (1, 1, 1.0), (2, 5, 1.0)], "cluster int, id long, rank double"
     )
-    write_ranks(first, out)
+    older = write_ranks(first, root)
     second = spark.createDataFrame([(0, 1, 0.5), (0, 2, 0.5)], "cluster int, id long, rank double")
-    write_ranks(second, out)
-    got = sorted(tuple(r) for r in read_ranks(spark, out).collect())
-    assert got == [(0, 1, 0.5), (0, 2, 0.5)]
-    assert sorted(p.name for p in (tmp_path / "ranks").iterdir() if not p.name.startswith(("_", "."))) == [
-        "pagerank_cluster=0"
-    ]
-    header = next((tmp_path / "ranks" / "pagerank_cluster=0").glob("*.csv")).read_text().splitlines()[0]
+    newer = write_ranks(second, root)
+    assert current_generation(spark, root).endswith(newer.rsplit("/", 1)[-1])
+    got = sorted(tuple(r) for r in read_ranks(spark, root).collect())
+    assert got == [(0, 1, 0.5), (0, 2, 0.5)]  # bands 1 and 2 of the older run are gone
+    current = tmp_path / "ranks" / newer.rsplit("/", 1)[-1]
+    assert sorted(p.name for p in current.iterdir() if not p.name.startswith(("_", "."))) == ["pagerank_cluster=0"]
+    header = next((current / "pagerank_cluster=0").glob("*.csv")).read_text().splitlines()[0]
     assert header == "Key,Value"
+    # Nothing was deleted: the older generation is still stored.
+    assert (tmp_path / "ranks" / older.rsplit("/", 1)[-1] / "_SUCCESS").exists()
 
 
 def test_band_summary_file(spark, tmp_path):
-    out = str(tmp_path / "summary")
+    root = str(tmp_path / "summary")
     summary = spark.createDataFrame(
         [(0, 23.9, 0.0), (1, 167.98333333333332, 24.0)],
         "cluster int, max_pickup_hour_of_week double, min_pickup_hour_of_week double",
     )
-    write_band_summary(summary, out)
-    text = next((tmp_path / "summary").glob("*.csv")).read_text().splitlines()
+    target = write_band_summary(summary, root)
+    text = next((tmp_path / "summary" / target.rsplit("/", 1)[-1]).glob("*.csv")).read_text().splitlines()
     assert text[0] == "Cluster,Max Pickup Hour of Week,Min Pickup Hour of Week"
-    back = sorted(tuple(r) for r in read_band_summary(spark, out).collect())
+    back = sorted(tuple(r) for r in read_band_summary(spark, root).collect())
     assert back == [(0, 23.9, 0.0), (1, pytest.approx(167.98333333333332, abs=0), 24.0)]
+
+
+def test_reading_an_empty_root(spark, tmp_path):
+    assert read_ranks(spark, str(tmp_path / "nothing")).count() == 0

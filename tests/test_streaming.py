@@ -3,7 +3,12 @@ import uuid
 
 from tests.helpers import assert_same_rows
 from tripgraph.operators.cleaning import clean_trips
-from tripgraph.streaming.trips import provider_stream, start_clean_stream, start_pair_count_stream
+from tripgraph.streaming.trips import (
+    provider_stream,
+    read_pair_counts,
+    start_clean_stream,
+    start_pair_count_stream,
+)
 
 T0 = dt.datetime(2024, 1, 2, 9, 15)
 SCHEMA = (
@@ -65,5 +70,5 @@ def test_pair_counts_keep_state_across_restart(spark, tmp_path):
     counts = {}
     for r in rows:
         counts[(r[0], r[1])] = counts.get((r[0], r[1]), 0) + 1
-    got = [tuple(r) for r in spark.read.parquet(str(out)).collect()]
+    got = [tuple(r) for r in read_pair_counts(spark, str(out)).collect()]
     assert_same_rows(got, [(s, d, n) for (s, d), n in counts.items()])

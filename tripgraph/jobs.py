@@ -39,7 +39,12 @@ from tripgraph.sources.tables import (
     read_zones,
 )
 from tripgraph.sources.trips import TableTripSource, file_row_counts
-from tripgraph.streaming.trips import provider_stream, start_clean_stream, start_pair_count_stream
+from tripgraph.streaming.trips import (
+    provider_stream,
+    read_pair_counts,
+    start_clean_stream,
+    start_pair_count_stream,
+)
 
 log = logging.getLogger("tripgraph")
 
@@ -182,8 +187,7 @@ def monday_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all raw rows into the seven-column trip table, stored as a catalog table."""
     table = _unique("cleaned_trips")
-    location = new_work_path(spark, "cleaned-trips")
-    create_trip_table(spark, table, location)
+    create_trip_table(spark, table, new_work_path(spark, "cleaned-trips"))
     frames = _frames(spark, data_dir)
     append_trips(cleaning.clean_trips(frames, keep=("source_file",)), table)
     return read_trip_table(spark, table)
@@ -194,7 +198,7 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _unique("cleaned_trips")
     create_trip_table(spark, table, new_work_path(spark, "cleaned-trips"))
     append_trips(cleaning.clean_trips(_frames(spark, data_dir), keep=("source_file",)), table)
-    return spark.table(table).select(*[F.col(c.lower()).alias(c) for c in CLEAN_COLUMNS])
+    return read_trip_table(spark, table).select(*[F.col(c.lower()).alias(c) for c in CLEAN_COLUMNS])
 
 
 def pickup_minute_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -601,7 +605,7 @@ def streaming_od_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         _provider_streams(spark, data_dir), f"{work}/counts", f"{work}/checkpoint"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/counts")
+    return read_pair_counts(spark, f"{work}/counts")
 
 
 def _clean_ddl():

@@ -113,7 +113,7 @@ def rank_band_graphs(
 
 
 def write_outputs(graphs: BandGraphs, result: PageRankResult, output_dir: str) -> None:
-    """Band summary CSV and one rank CSV per band, each replacing its folder."""
+    """Band summary CSV and one rank CSV per band, each as a new current generation."""
     write_band_summary(band_summary(graphs.bands), f"{output_dir}/band_summary")
     write_ranks(result.ranks, f"{output_dir}/ranks")
 
