@@ -33,7 +33,7 @@ def ranks_of(result):
 
 
 @pytest.mark.parametrize("case", sorted(EXPECTED))
-def test_fixture_cases(spark, graph, case):
+def test_worked_example_cases(spark, graph, case):
     v, e = graph
     options = {
         "default": {},
