@@ -517,8 +517,8 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.setup(read_processed_files(spark, data_dir))
     batch = batching.byte_bounded_batch(_pending(spark, data_dir))
     paths = [r["path"] for r in batch.select("path").collect()]
-    ingest.ingest_files(paths, 0)
-    ingest.ingest_files(paths, 0)
+    ingest.ingest_files(paths)
+    ingest.ingest_files(paths)
     return ingest.trips()
 
 
