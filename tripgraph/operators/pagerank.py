@@ -30,7 +30,9 @@ Execution plan
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -197,9 +199,16 @@ def pagerank(
             .select(GID, "src", "dst", (F.col("w") / F.col("out_w")).alias("prob"))
             .persist()
         )
-        trans = cut_lineage(cached.repartition(parts, GID, "src"))
+        # The transition table and the start state are independent: materialise
+        # them as two concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            trans_job = pool.submit(cut_lineage, cached.repartition(parts, GID, "src"))
+            state_job = pool.submit(
+                _checkpoint_with_figures, base.repartition(parts, GID, "id"), active, None
+            )
+            trans = trans_job.result()
+            state, figures = state_job.result()
         cached.unpersist()
-        state, figures = _checkpoint_with_figures(base.repartition(parts, GID, "id"), active, None)
         mass = {g: f[0] for g, f in figures.items()}
 
         new = state
@@ -303,6 +312,7 @@ def _co_partitioned_session(spark: SparkSession, parts: int):
 
 
 _observations = 0
+_observation_lock = threading.Lock()
 
 
 def _checkpoint_with_figures(
@@ -317,8 +327,10 @@ def _checkpoint_with_figures(
     err = F.abs(F.col("x") - F.col(old_col)) if old_col else None
     if len(active) <= MAX_OBSERVED_GRAPHS:
         global _observations
-        _observations += 1
-        obs = Observation(f"pagerank_{_observations}")
+        with _observation_lock:
+            _observations += 1
+            name = f"pagerank_{_observations}"
+        obs = Observation(name)
         metrics = []
         for g in active:
             in_g = F.col(GID) == F.lit(g)
