@@ -226,3 +226,22 @@ def test_top_zone_names_follow_top_zones(spark, sf0001):
     }
     for r in named:
         assert (r["borough"], r["zone_name"]) == zones.get(r["id"], (None, None))
+
+
+def test_seeded_kmeans_bands_and_ranks(spark, sf0001):
+    rows = run_sql(sf0001, CLEAN_TRIPS_SQL)[1]
+    bands = sorted(jobs.kmeans_fit(spark, sf0001).collect(), key=lambda r: r["cluster"])
+    assert 1 <= len(bands) <= 7
+    assert sum(r["trips"] for r in bands) == len(rows)
+    assert [r["cluster"] for r in bands] == sorted(r["cluster"] for r in bands)
+    for a, b in zip(bands, bands[1:]):
+        assert a["centre"] < b["centre"]
+        assert a["last_minute"] < b["first_minute"]
+    ranks = jobs.seeded_kmeans_zone_ranks_by_band(spark, sf0001).collect()
+    totals = Counter()
+    for r in ranks:
+        assert r["rank"] > 0
+        totals[r["cluster"]] += r["rank"]
+    assert set(totals) == {r["cluster"] for r in bands}
+    for total in totals.values():
+        assert total == pytest.approx(1.0, abs=1e-9)
