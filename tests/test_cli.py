@@ -9,5 +9,6 @@ def test_every_job_is_reachable_from_the_command_line():
 
 def test_cli_runs_a_job(spark, sf0001, capsys):
     main(["vertex_range", sf0001, "--show", "3"])
-    out = capsys.readouterr().out
-    assert "| id|" in out.replace(" ", "").replace("|id|", "| id|") or "id" in out
+    lines = [line.replace(" ", "") for line in capsys.readouterr().out.splitlines()]
+    assert "|id|" in lines
+    assert len([line for line in lines if line.startswith("|") and line != "|id|"]) == 3
