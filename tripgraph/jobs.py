@@ -160,9 +160,8 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct pickup or dropoff time on the weekly axis: ts, hour_of_week."""
     harmonised = cleaning.resolve_aliases(_frames(spark, data_dir))
-    times = harmonised.select(F.col("pickup_datetime").alias("ts")).unionByName(
-        harmonised.select(F.col("dropoff_datetime").alias("ts"))
-    )
+    # Both times of a row come from one scan; the distinct is a partial aggregate.
+    times = harmonised.select(F.explode(F.array("pickup_datetime", "dropoff_datetime")).alias("ts"))
     return (
         times.where(F.col("ts").isNotNull())
         .distinct()
