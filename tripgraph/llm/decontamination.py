@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
 
 # A window takes some 200 bytes, so this many stay within about 50 MB when sent
 # to every executor. Larger benchmarks join by a shuffle instead.
@@ -68,16 +68,19 @@ def contaminated(
     try:
         small = windows.count() <= MAX_BROADCAST_WINDOWS
         bounded = F.broadcast if small else lambda df: df
-        vocabulary = windows.select(F.explode("window").alias("word")).distinct()
+        # Words are joined by their hashes; whole windows are compared afterwards.
+        vocabulary = windows.select(F.explode("window").alias("word")).select(F.xxhash64("word").alias("key"))
         counts = (
             docs.select(F.explode("w").alias("word"))
-            .join(bounded(vocabulary), "word")
-            .groupBy("word")
+            .select(F.xxhash64("word").alias("key"))
+            .join(bounded(vocabulary.distinct()), "key")
+            .groupBy("key")
             .agg(F.count("*").alias("n"))
         )
         rarest = (
             windows.select("item_id", "window", F.explode("window").alias("word"))
-            .join(counts, "word", "left")
+            .withColumn("key", F.xxhash64("word"))
+            .join(counts, "key", "left")
             .groupBy("item_id", "window")
             .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word")).alias("rarest"))
             # A word that no document has rules its window out.
@@ -85,7 +88,7 @@ def contaminated(
             .select(
                 "item_id",
                 "window",
-                F.col("rarest.word").alias("anchor"),
+                F.xxhash64("rarest.word").alias("anchor"),
                 F.array_position("window", F.col("rarest.word")).cast("int").alias("place"),
             )
             .persist()
@@ -97,7 +100,7 @@ def contaminated(
     fits = (at >= 1) & (at + F.size("window") - 1 <= F.size("w"))
     return (
         docs.select("doc_id", "version", "w", F.posexplode("w").alias("pos", "word"))
-        .join(bounded(rarest), F.col("word") == F.col("anchor"))
+        .join(bounded(rarest), F.xxhash64("word") == F.col("anchor"))
         .where(F.when(fits, F.slice("w", at, F.size("window")) == F.col("window")).otherwise(False))
         .groupBy("doc_id", "version")
         .agg(
