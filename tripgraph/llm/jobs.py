@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgraph.llm import chat, decontamination, secrets
+from tripgraph.llm import chat, decontamination, minhash, secrets
 from tripgraph.llm.spans import describe_spans
 
 
@@ -58,3 +58,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of distinct four-word shingles and its group of near-duplicates."""
+    groups = minhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=4)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
