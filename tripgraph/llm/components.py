@@ -29,14 +29,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(),
         "links",
     )
-    before = None
     while True:
-        state = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if state == before or state[0] == 0:
+        ends = pairs.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            pairs.select("v", F.lit(0), F.lit(1))
+        )
+        # In a star every node has one link upwards or some downwards, never both.
+        degrees = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if degrees.where(F.col("up") + F.col("down") > 1).isEmpty():
             return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 pairs.select("v", "v").distinct()
             )
-        before = state
         both = pairs.union(pairs.select("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         above = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()

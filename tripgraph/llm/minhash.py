@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripgraph.llm.components import connected_components, stored
 
@@ -25,6 +24,12 @@ from tripgraph.llm.components import connected_components, stored
 BANDS, ROWS = 40, 6
 RING = 1 << 20
 
+# Candidates that the likeliest comparisons leave apart are compared by longer
+# sketches first, one byte for each of 1024 coordinates. The share of equal
+# bytes strays from the similarity by more than 0.0625 once in two million pairs.
+SKETCH, MARGIN = 1024, 0.0625
+BLOCK = 1000
+
 _RANDOM = np.random.default_rng(20)
 _BYTE = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
@@ -96,6 +101,15 @@ def signature_slices(n: int = BANDS * ROWS) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(np.concatenate([order, order[:n]]), n)
 
 
+def _lowest(found: np.ndarray, slices: np.ndarray) -> np.ndarray:
+    """The signature of a shingle set: per coordinate the lowest value of any shingle."""
+    places = (found >> np.uint64(44)).astype(np.intp)
+    lowest = np.full(slices.shape[1], RING, np.uint32)
+    for i in range(0, len(places), 512):
+        np.minimum(lowest, slices[places[i : i + 512]].min(axis=0), out=lowest)
+    return lowest
+
+
 def _signatures(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = signature_slices()
@@ -103,13 +117,9 @@ def _signatures(shingle: int):
             sizes, digests, rows = [], [], []
             for data in _texts(batch.column(1)):
                 found = shingle_set(data, shingle)
-                places = (found >> np.uint64(44)).astype(np.intp)
-                lowest = np.full(BANDS * ROWS, RING, np.uint32)
-                for i in range(0, len(places), 4096):
-                    np.minimum(lowest, slices[places[i : i + 4096]].min(axis=0), out=lowest)
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                rows.append(lowest)
+                rows.append(_lowest(found, slices))
             bands = np.array(rows, np.uint64).reshape(-1, BANDS, ROWS)
             keys = _mixed((bands * _ODD[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
             offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS)
@@ -146,6 +156,42 @@ def _similar(shingle: int, percent: int):
     return run
 
 
+def _sketches(shingle: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = signature_slices(SKETCH)
+        for batch in batches:
+            sketches = [
+                _lowest(shingle_set(data, shingle), slices).astype(np.uint8).tobytes() for data in _texts(batch.column(1))
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())], ["id", "sketch"])
+
+    return run
+
+
+def _promising(percent: int):
+    """Pairs of one bucket, between components, whose sketches allow the asked similarity."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids = table["id"].to_numpy()
+        component, n = table["c"].to_numpy(), table["n"].to_numpy()
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
+        names, sizes = np.unique(component, return_counts=True)
+        # Each pair across components has a member outside the largest one.
+        outside = component != names[sizes.argmax()]
+        left, right = [ids[:0]], [ids[:0]]
+        for i in np.flatnonzero(outside):
+            other = (component != component[i]) & (~outside | (ids > ids[i]))
+            other &= np.minimum(n, n[i]) * 100 >= np.maximum(n, n[i]) * percent
+            other = np.flatnonzero(other)
+            equal = np.count_nonzero(sketches[other] == sketches[i], axis=1)
+            near = other[equal >= (percent / 100 - MARGIN) * SKETCH]
+            left.append(np.minimum(ids[near], ids[i]))
+            right.append(np.maximum(ids[near], ids[i]))
+        return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
+
+    return run
+
+
 def near_duplicates(
     documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -154,87 +200,85 @@ def near_duplicates(
     Documents link if their sets of ``shingle``-word runs share at least
     ``percent`` of the union; a component is named by its smallest id. Texts
     that are null or without words link with nothing. Rows sharing an id count
-    as one document, rows without an id stay alone with a null component.
-    Other columns are ignored.
-
-    Equal sets are one node from the start. Then every node is compared with
-    the likeliest partner outside its component, round by round while that
-    finds links, which joins groups of any size with few comparisons. At last
-    all remaining candidate pairs across components are compared, so no link
-    between components is missed.
+    as one document, rows without an id stay alone with a null component. Ids
+    are integers; other columns are ignored.
+
+    Equal sets are one node from the start. Every node is compared with its
+    likeliest partners, which joins groups of any size by few comparisons.
+    Then all candidate pairs that are still in different components are
+    compared too, so that no link is missed; buckets are cut into blocks, and
+    only pairs whose sketches are close enough leave their task.
     """
-    docs = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    kind = docs.schema["id"].dataType
-    schema = T.StructType(
-        [
-            T.StructField("id", kind),
-            T.StructField("n", T.LongType()),
-            T.StructField("digest", T.BinaryType()),
-            T.StructField("bands", T.ArrayType(T.LongType())),
-        ]
+    docs = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    signed = stored(
+        docs.mapInArrow(_signatures(shingle), "id long, n long, digest binary, bands array<long>"), "signatures"
     )
-    signed = stored(docs.mapInArrow(_signatures(shingle), schema), "signatures")
     usable = signed.where((F.col("n") > 0) & F.col("id").isNotNull())
     first = usable.groupBy("digest").agg(F.min("id").alias("first"))
-    copies = usable.select("id", "digest").join(first, "digest").select("id", "first")
+    copies = usable.join(first, "digest").select(F.col("id").alias("a"), F.col("first").alias("b"))
     nodes = usable.join(first.select(F.col("first").alias("id"), "digest"), ["id", "digest"]).select(
         "id", "n", F.explode("bands").alias("bucket")
     )
-    shared = nodes.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo != hi")
-    members = stored(nodes.join(shared, "bucket").select("bucket", "id", "n").distinct(), "members")
+    end = F.struct(F.xxhash64("id", "bucket"), "id", "n")
+    shared = (
+        nodes.groupBy("bucket")
+        .agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.min(end).alias("p"), F.max(end).alias("q"))
+        .where("lo != hi")
+        .select("bucket", F.array("lo", "hi", "p.id", "q.id").alias("partners"))
+    )
+    members = stored(nodes.join(shared, "bucket").distinct(), "members")
     texts = stored(docs.join(members.select("id").distinct(), "id", "left_semi"), "texts")
 
-    pair = T.StructType([T.StructField("a", kind), T.StructField("b", kind), T.StructField("linked", T.BooleanType())])
-
-    def compared(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame) -> DataFrame:
         both = (
             pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("ta")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("tb")), "b")
             .select("a", "b", "ta", "tb")
         )
-        return stored(both.mapInArrow(_similar(shingle, percent), pair), "compared")
-
-    def alike(a: str, b: str):
-        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-    failed = members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    links = failed
-    labelled = members.withColumn("c", F.col("id"))
-    while True:
-        end = F.struct("c", "id", "n")
-        ends = labelled.groupBy("bucket").agg(F.min(end).alias("lo"), F.max(end).alias("hi")).where("lo.c != hi.c")
-        other = F.when(F.col("c") == F.col("lo.c"), F.col("hi")).otherwise(F.col("lo"))
-        likeliest = (
-            labelled.join(ends, "bucket")
-            .select(F.col("id").alias("a"), "n", other.alias("o"))
-            .where(alike("n", "o.n"))
-            .groupBy("a", F.col("o.id").alias("b"))
-            .agg(F.count("*").alias("bands"))
-            .join(failed, ["a", "b"], "left_anti")
-            .groupBy("a")
-            .agg(F.max_by("b", F.struct("bands", "b")).alias("b"))
-        )
-        result = compared(likeliest)
-        found = result.where("linked").select("a", "b")
-        failed = failed.union(result.where("not linked").select("a", "b"))
-        if found.isEmpty():
-            break
-        links = connected_components(links.union(found)).toDF("a", "b")
-        labelled = (
-            members.join(links.toDF("id", "c"), "id", "left").select("bucket", "id", "n", F.coalesce("c", "id").alias("c"))
-        )
-    open_buckets = labelled.join(ends.select("bucket"), "bucket")
-    rest = (
-        open_buckets.toDF("bucket", "a", "na", "ca")
-        .join(open_buckets.toDF("bucket", "b", "nb", "cb"), "bucket")
-        .where((F.col("ca") < F.col("cb")) & alike("na", "nb"))
-        .select("a", "b")
+        return both.mapInArrow(_similar(shingle, percent), "a long, b long, linked boolean").where("linked")
+
+    likeliest = (
+        members.select(F.col("id").alias("a"), F.explode(F.array_distinct("partners")).alias("b"))
+        .where("a != b")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("bands"))
+        .groupBy("a")
+        .agg(F.max_by("b", F.struct("bands", "b")).alias("x"), F.min("b").alias("y"), F.max("b").alias("z"))
+        .select(F.explode(F.array_distinct(F.array("x", "y", "z"))).alias("b"), "a")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
-        .join(failed.union(failed.select("b", "a")), ["a", "b"], "left_anti")
     )
-    found = compared(rest).where("linked").select("a", "b")
-    whole = connected_components(copies.toDF("a", "b").union(links).union(found)).toDF("id", "component")
-    sizes = signed.select("id", "n")
-    return sizes.join(whole, "id", "left").select(
-        F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
+    links = stored(connected_components(linked(likeliest).select("a", "b")), "components")
+
+    labelled = members.join(links.toDF("id", "c"), "id", "left").select("bucket", "id", "n", F.coalesce("c", "id").alias("c"))
+    apart = (
+        labelled.groupBy("bucket")
+        .agg(F.min("c").alias("lo"), F.max("c").alias("hi"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
+        .where("lo != hi")
+        .select("bucket", "blocks")
+    )
+    sketches = stored(texts.mapInArrow(_sketches(shingle), "id long, sketch binary"), "sketches")
+    block = F.pmod(F.xxhash64("id"), "blocks")
+    meetings = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+        lambda k: F.struct(F.least(k, block).alias("i"), F.greatest(k, block).alias("j")),
+    )
+    promising = (
+        labelled.join(apart, "bucket")
+        .join(sketches, "id")
+        .select("bucket", F.explode(meetings).alias("m"), "id", "n", "c", "sketch")
+        .groupBy("bucket", "m")
+        .applyInArrow(_promising(percent), "a long, b long")
+        .distinct()
+    )
+    found = linked(promising).select("a", "b")
+    whole = connected_components(copies.union(links).union(found)).toDF("id", "component")
+    return (
+        signed.select("id", "n")
+        .join(whole, "id", "left")
+        .select(
+            F.col("id").alias(doc_id),
+            F.col("n").alias("n_shingles"),
+            F.coalesce("component", "id").alias("component_id"),
+        )
     )
