@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgraph.llm import chat, decontamination, minhash, secrets
+from tripgraph.llm import chat, decontamination, minhash, personal, pieces, quality, secrets, toxicity, vectors
+from tripgraph.llm.labelled import held_out
 from tripgraph.llm.spans import describe_spans
 
 
@@ -64,3 +65,41 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of distinct four-word shingles and its group of near-duplicates."""
     groups = minhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=4)
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def _classified(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the probability that its text is good, learnt from labelled documents."""
+    documents = read_table(spark, data_dir, "documents")
+    model = quality.train(documents, read_table(spark, data_dir, "labels"))
+    return _classified(quality.score(documents, model), quality.ACCEPTED)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the probability that its text is toxic, learnt from labelled documents."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity.train(documents, read_table(spark, data_dir, "labels"))
+    return _classified(toxicity.score(documents, model), 0.5)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the ids of its pieces, how many they are, and whether they decode to the text."""
+    return pieces.encode_documents(read_table(spark, data_dir, "documents"), pieces.read_model())
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its links within its label and its group of near-duplicates."""
+    groups = vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts per kind and positions."""
+    found = personal.find_personal_data(read_table(spark, data_dir, "documents"))
+    base = tuple(personal.KINDS)
+    return found.select("doc_id", *_span_digest((*base, "learnt"), base))

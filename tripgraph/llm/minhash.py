@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgraph.llm.components import connected_components, stored
+from tripgraph.llm.hashing import NOT_SPACE, ODD, mixed, run_hasher, texts, word_bounds
 
 # A pair of similarity 0.8 misses all 40 bands of 6 coordinates with
 # probability (1 - 0.8**6)**40 = 6e-6; one of 0.4 meets in one with 0.15.
@@ -30,69 +31,18 @@ RING = 1 << 20
 SKETCH, MARGIN = 1024, 0.0625
 BLOCK = 1000
 
-_RANDOM = np.random.default_rng(20)
-_BYTE = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
-_BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
-_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-_BASE = 0x9E3779B97F4A7C15
-_ODD = _RANDOM.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """A bijection on 64-bit values that spreads every bit."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    return np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]).cumprod(dtype=np.uint64)
-
-
-def word_hashes(data: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the words of a UTF-8 text: runs without ASCII white space, A-Z in lower case."""
-    solid = np.concatenate([[False], ~_SPACE[data], [False]])
-    edges = np.flatnonzero(solid[1:] != solid[:-1])
-    start, end = edges[::2], edges[1::2]
-    if not len(start):
-        return np.zeros(0, np.uint64)
-    # Sums of bytes times powers of their place; the inverse power moves a word to place 0.
-    n = len(data)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * _power_table(n)[0][:n], dtype=np.uint64)])
-    placed = (total[end] - total[start]) * _power_table(n)[1][start]
-    return _mixed(placed + (end - start).astype(np.uint64))
-
-
-_TABLES: list[tuple[np.ndarray, np.ndarray]] = []
-
-
-def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if not _TABLES or len(_TABLES[0][0]) <= n:
-        size = max(1 << 17, 2 * n)
-        _TABLES[:] = [(_powers(_BASE, size), _powers(pow(_BASE, -1, 2**64), size))]
-    return _TABLES[0]
-
 
 def shingle_set(data: np.ndarray, words: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of all runs of ``words`` words; a shorter text is one run, an empty one none."""
-    w = word_hashes(data)
+    start, end = word_bounds(data, NOT_SPACE)
+    w = run_hasher(data)(start, end)
     if not len(w):
         return w
     k = min(words, len(w))
     runs = np.zeros(len(w) - k + 1, np.uint64)
     for i in range(k):
-        runs += w[i : i + len(runs)] * _ODD[i]
-    return np.unique(_mixed(runs + np.uint64(k)))
-
-
-def _texts(column: pa.Array) -> Iterator[np.ndarray]:
-    """The bytes of each text of an Arrow column, without copies; null is empty."""
-    offsets = np.frombuffer(column.buffers()[1], np.int64 if pa.types.is_large_string(column.type) else np.int32)
-    offsets = offsets[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    valid = column.is_valid().to_numpy(zero_copy_only=False)
-    for i in range(len(column)):
-        yield data[offsets[i] : offsets[i + 1]] if valid[i] else data[:0]
+        runs += w[i : i + len(runs)] * ODD[i]
+    return np.unique(mixed(runs + np.uint64(k)))
 
 
 def signature_slices(n: int = BANDS * ROWS) -> np.ndarray:
@@ -115,13 +65,13 @@ def _signatures(shingle: int):
         slices = signature_slices()
         for batch in batches:
             sizes, digests, rows = [], [], []
-            for data in _texts(batch.column(1)):
+            for data in texts(batch.column(1)):
                 found = shingle_set(data, shingle)
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 rows.append(_lowest(found, slices))
             bands = np.array(rows, np.uint64).reshape(-1, BANDS, ROWS)
-            keys = _mixed((bands * _ODD[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+            keys = mixed((bands * ODD[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
             offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS)
             flat = pa.array(keys.reshape(-1).view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -142,7 +92,7 @@ def _similar(shingle: int, percent: int):
         text, theirs = b"", shingle_set(np.zeros(0, np.uint8), shingle)
         for batch in batches:
             linked = []
-            for a, b in zip(_texts(batch.column(2)), _texts(batch.column(3))):
+            for a, b in zip(texts(batch.column(2)), texts(batch.column(3))):
                 # Pairs come grouped by their second text, which may have many partners.
                 if b.tobytes() != text:
                     text, theirs = b.tobytes(), shingle_set(b, shingle)
@@ -161,7 +111,7 @@ def _sketches(shingle: int):
         slices = signature_slices(SKETCH)
         for batch in batches:
             sketches = [
-                _lowest(shingle_set(data, shingle), slices).astype(np.uint8).tobytes() for data in _texts(batch.column(1))
+                _lowest(shingle_set(data, shingle), slices).astype(np.uint8).tobytes() for data in texts(batch.column(1))
             ]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())], ["id", "sketch"])
 
@@ -227,12 +177,12 @@ def near_duplicates(
         .select("bucket", F.array("lo", "hi", "p.id", "q.id").alias("partners"))
     )
     members = stored(nodes.join(shared, "bucket").distinct(), "members")
-    texts = stored(docs.join(members.select("id").distinct(), "id", "left_semi"), "texts")
+    crowded = stored(docs.join(members.select("id").distinct(), "id", "left_semi"), "texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
         both = (
-            pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("ta")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("tb")), "b")
+            pairs.join(crowded.select(F.col("id").alias("a"), F.col("text").alias("ta")), "a")
+            .join(crowded.select(F.col("id").alias("b"), F.col("text").alias("tb")), "b")
             .select("a", "b", "ta", "tb")
         )
         return both.mapInArrow(_similar(shingle, percent), "a long, b long, linked boolean").where("linked")
@@ -257,7 +207,7 @@ def near_duplicates(
         .where("lo != hi")
         .select("bucket", "blocks")
     )
-    sketches = stored(texts.mapInArrow(_sketches(shingle), "id long, sketch binary"), "sketches")
+    sketches = stored(crowded.mapInArrow(_sketches(shingle), "id long, sketch binary"), "sketches")
     block = F.pmod(F.xxhash64("id"), "blocks")
     meetings = F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
