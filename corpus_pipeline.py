@@ -12,17 +12,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgraph.llm import decontamination, secrets
+from tripgraph.llm import decontamination, minhash, pieces, quality, secrets
 from tripgraph.llm.jobs import read_table
 from tripgraph.session import new_work_path
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts; it learns from the labelled ones among them."""
+    model = quality.train(docs, read_table(spark, data_dir, "labels"))
+    bad = quality.score(docs, model).where(F.col("score") < quality.ACCEPTED).select(F.col("doc_id").alias("bad"))
+    return docs.join(bad.distinct(), docs["doc_id"].eqNullSafe(F.col("bad")), "left_anti")
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of near-duplicates."""
+    groups = minhash.near_duplicates(docs).where("doc_id != component_id")
+    return docs.join(groups.select(F.col("doc_id").alias("copy")).distinct(), F.col("doc_id") == F.col("copy"), "left_anti")
+
+
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
     found = decontamination.contaminated(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    return docs.join(found.select(F.col("doc_id").alias("hit")).distinct(), F.col("doc_id").eqNullSafe(F.col("hit")), "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,9 +44,17 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return secrets.redact(docs, "text", ledger).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Every document's id and the ids of its text's pieces."""
+    return pieces.encode_documents(docs, pieces.read_model())
+
+
 STAGES: list[tuple[str, Stage]] = [
+    ("quality_classifier", keep_good_text),
+    ("near_duplicates", keep_one_of_each_group),
     ("benchmark_decontamination", remove_benchmark_passages),
     ("secret_redaction", redact_secrets),
+    ("piece_encoding", encode),
 ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgraph.llm import chat, decontamination, minhash, personal, pieces, quality, secrets, toxicity, vectors
+from tripgraph.llm import chat, decontamination, minhash, pages, personal, pieces, quality, secrets, toxicity, vectors
 from tripgraph.llm.labelled import held_out
 from tripgraph.llm.spans import describe_spans
 
@@ -103,3 +103,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal.find_personal_data(read_table(spark, data_dir, "documents"))
     base = tuple(personal.KINDS)
     return found.select("doc_id", *_span_digest((*base, "learnt"), base))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page and its length."""
+    table = read_table(spark, data_dir, "pages")
+    found = pages.main_text(table, pages.train(table))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -123,6 +123,7 @@ def _promising(percent: int):
 
     def run(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
+        band = table["band"][0].as_py()
         component, n = table["c"].to_numpy(), table["n"].to_numpy()
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
         names, sizes = np.unique(component, return_counts=True)
@@ -135,6 +136,9 @@ def _promising(percent: int):
             other = np.flatnonzero(other)
             equal = np.count_nonzero(sketches[other] == sketches[i], axis=1)
             near = other[equal >= (percent / 100 - MARGIN) * SKETCH]
+            # A pair leaves only the first bucket it shares: no band before this one agrees.
+            before = sketches[near, : band * ROWS] == sketches[i, : band * ROWS]
+            near = near[~before.reshape(len(near), band, ROWS).all(axis=2).any(axis=1)]
             left.append(np.minimum(ids[near], ids[i]))
             right.append(np.maximum(ids[near], ids[i]))
         return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
@@ -167,7 +171,7 @@ def near_duplicates(
     first = usable.groupBy("digest").agg(F.min("id").alias("first"))
     copies = usable.join(first, "digest").select(F.col("id").alias("a"), F.col("first").alias("b"))
     nodes = usable.join(first.select(F.col("first").alias("id"), "digest"), ["id", "digest"]).select(
-        "id", "n", F.explode("bands").alias("bucket")
+        "id", "n", F.posexplode("bands").alias("band", "bucket")
     )
     end = F.struct(F.xxhash64("id", "bucket"), "id", "n")
     shared = (
@@ -200,7 +204,9 @@ def near_duplicates(
     )
     links = stored(connected_components(linked(likeliest).select("a", "b")), "components")
 
-    labelled = members.join(links.toDF("id", "c"), "id", "left").select("bucket", "id", "n", F.coalesce("c", "id").alias("c"))
+    labelled = members.join(links.toDF("id", "c"), "id", "left").select(
+        "bucket", "band", "id", "n", F.coalesce("c", "id").alias("c")
+    )
     apart = (
         labelled.groupBy("bucket")
         .agg(F.min("c").alias("lo"), F.max("c").alias("hi"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -216,7 +222,7 @@ def near_duplicates(
     promising = (
         labelled.join(apart, "bucket")
         .join(sketches, "id")
-        .select("bucket", F.explode(meetings).alias("m"), "id", "n", "c", "sketch")
+        .select("bucket", F.explode(meetings).alias("m"), "band", "id", "n", "c", "sketch")
         .groupBy("bucket", "m")
         .applyInArrow(_promising(percent), "a long, b long")
         .distinct()
