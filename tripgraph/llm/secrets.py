@@ -129,7 +129,7 @@ def redact(versions: DataFrame, text: str, ledger: DataFrame, rules: tuple[Rule,
     )
     return rows.join(found, "blob", "left").select(
         *[
-            F.when(F.col("found").isNull(), F.col("row")[c]).otherwise(clean).alias(c) if c == text else F.col("row")[c]
+            F.when(F.col("found").isNull(), F.col("row")[c]).otherwise(clean).alias(c) if c == text else F.col("row")[c].alias(c)
             for c in versions.columns
         ]
     )
