@@ -244,9 +244,8 @@ def late_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     no file month and count no trip as late or ahead.
     """
     cleaned = cleaning.clean_trips(_frames(spark, data_dir), keep=("provider", "source_file"))
-    month = F.to_date(
-        F.regexp_extract(feed.base_name("source_file"), r"_tripdata_(\d{4}-\d{2})\.parquet$", 1), "yyyy-MM"
-    )
+    name_month = F.regexp_extract(feed.base_name("source_file"), r"_tripdata_(\d{4}-\d{2})\.parquet$", 1)
+    month = F.try_to_timestamp(name_month, F.lit("yyyy-MM")).cast("date")
     pickup_month = F.trunc(F.col("pickup_datetime"), "month")
     return (
         cleaned.select("provider", "source_file", month.alias("file_month"), pickup_month.alias("m"))

@@ -64,8 +64,8 @@ class TableTripSource:
 class ParquetFileTripSource:
     """Raw rows read straight from landed Parquet files.
 
-    Files are grouped by provider (from the standard file name) and then by
-    footer schema, and each group is scanned once, so a type change between
+    Files are grouped by provider (from the standard file name, or else from the
+    name of the pickup column) and then by footer schema, and each group is scanned once, so a type change between
     months (int versus bigint ids, say) never breaks a read.
     """
 
@@ -76,26 +76,29 @@ class ParquetFileTripSource:
     def providers(self) -> list[str]:
         return list(self._providers)
 
-    def _provider_of(self, path: str) -> str | None:
+    def _provider_of(self, path: str, columns: list[str]) -> str:
         name = path.rsplit("/", 1)[-1]
         for p in self._providers:
             if name.startswith(f"{p}_tripdata_"):
                 return p
-        return None
+        names = {c.lower() for c in columns}
+        if "tpep_pickup_datetime" in names:
+            return "yellow"
+        return "green" if "lpep_pickup_datetime" in names else "fhvhv"
 
     def frames_of_files(self, paths: Iterable[str]) -> list[tuple[str, DataFrame]]:
         by_provider: dict[str, dict[str, list[str]]] = {}
         for path in sorted(set(paths)):
-            provider = self._provider_of(path)
-            if provider is None:
-                continue
             schema = self.spark.read.parquet(path).schema
+            provider = self._provider_of(path, schema.names)
             by_provider.setdefault(provider, {}).setdefault(schema.json(), []).append(path)
         return [
             (
                 provider,
                 self.spark.read.parquet(*group).withColumn(
-                    "source_file", F.col("_metadata.file_path")
+                    # Spark percent-encodes this path; the listing does not.
+                    "source_file",
+                    F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))),
                 ),
             )
             for provider, groups in by_provider.items()
