@@ -2,6 +2,7 @@ import datetime as dt
 import uuid
 
 from tests.helpers import assert_same_rows
+from tripgraph import jobs
 from tripgraph.operators.cleaning import clean_trips
 from tripgraph.streaming.trips import (
     provider_stream,
@@ -34,7 +35,7 @@ def write_parts(spark, folder, indices):
 
 
 def stream(spark, folder):
-    return [("yellow", provider_stream(spark, f"{folder}/*", "*.parquet", part(spark, 0).schema, 1))]
+    return [("yellow", provider_stream(spark, f"{folder}/*", part(spark, 0).schema, 1))]
 
 
 def expected(spark, indices):
@@ -72,3 +73,10 @@ def test_pair_counts_keep_state_across_restart(spark, tmp_path):
         counts[(r[0], r[1])] = counts.get((r[0], r[1]), 0) + 1
     got = [tuple(r) for r in read_pair_counts(spark, str(out)).collect()]
     assert_same_rows(got, [(s, d, n) for (s, d), n in counts.items()])
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path, sf0001):
+    for name in ("yellow_trips", "green_trips", "fhvhv_trips"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = jobs.streaming_od_counts(spark, str(tmp_path)).collect()
+    assert_same_rows([tuple(r) for r in got], [tuple(r) for r in jobs.od_trip_matrix(spark, sf0001).collect()])

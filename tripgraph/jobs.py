@@ -26,7 +26,7 @@ from tripgraph.operators.bands import assign_bands as assign_bands_op
 from tripgraph.operators.bands import band_summary as band_summary_op
 from tripgraph.operators.bands import band_table, pickup_minute_histogram as histogram_op
 from tripgraph.plans import zone_ranks as zr
-from tripgraph.plans.ingest import FeedIngest
+from tripgraph.plans.ingest import FeedIngest, run_with_refresh
 from tripgraph.session import new_work_path
 from tripgraph.sinks import csv as csv_sink
 from tripgraph.sinks.tables import append_trips, create_trip_table, read_trip_table
@@ -452,7 +452,7 @@ def seeded_kmeans_zone_ranks_by_band(spark: SparkSession, data_dir: str, seed: i
 
 def pagerank_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per band: the step at which the flagship ranking stopped and its last L1 change."""
-    result = _band_ranks(spark, data_dir, on_failure="report")[1]
+    result = zr.rank_band_graphs(_graphs(spark, data_dir), on_failure="report")
     failed = result.convergence.where(~F.col("converged"))
     if failed.limit(1).count():
         log.error("pagerank: some bands did not converge within the step limit")
@@ -551,20 +551,24 @@ def refresh_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest new files into a table that holds the earlier-processed files, then rerank.
 
     The earlier state is rebuilt by backfilling the listed files named in
-    ``processed_files``. If the ingest appends at least one batch, bands and
-    ranks are recomputed over the whole table and the outputs replaced.
+    ``processed_files``. Bands and ranks are recomputed over the whole table
+    after every ten appended batches and once the feed is drained; the newest
+    ranks are returned, none if there was no new batch.
     """
     listing = read_feed_listing(spark, data_dir)
     earlier = read_processed_files(spark, data_dir)
     ingest = _feed_ingest(spark, data_dir, "refresh")
     ingest.setup(earlier)
     ingest.backfill(listing.join(earlier.select("path"), "path", "left_semi"))
-    output = new_work_path(spark, "zone-ranks")
-    report = ingest.drain(lambda: read_feed_listing(spark, data_dir))
-    if report.batches == 0:
-        return spark.createDataFrame([], "cluster int, id long, rank double")
-    _, result = zr.zone_ranks_by_band(ingest.trips(), read_zones(spark, data_dir), output_dir=output)
-    return result.ranks
+    latest = spark.createDataFrame([], "cluster int, id long, rank double")
+
+    def rerank(trips: DataFrame) -> None:
+        nonlocal latest
+        output = new_work_path(spark, "zone-ranks")
+        latest = zr.zone_ranks_by_band(trips, read_zones(spark, data_dir), output_dir=output)[1].ranks
+
+    run_with_refresh(ingest, lambda: read_feed_listing(spark, data_dir), rerank)
+    return latest
 
 
 # --------------------------------------------------------------- streaming
@@ -572,11 +576,13 @@ def refresh_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _provider_streams(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
     tables = read_provider_tables(spark, data_dir)
+    # A stream takes a plain path for a folder. A pattern may name a single file too,
+    # and a table is either.
     return [
         (
             p,
             provider_stream(
-                spark, data_dir, f"{provider_table(p)}.parquet", tables[p].schema, max_files_per_trigger
+                spark, f"{data_dir}/{provider_table(p)}.parque[t]", tables[p].schema, max_files_per_trigger
             ),
         )
         for p in PROVIDERS

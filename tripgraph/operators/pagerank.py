@@ -45,9 +45,8 @@ from tripgraph.operators.graph import symmetrize_edges
 from tripgraph.session import cut_lineage
 
 GID = "_gid"
-MAX_NAMED = 20  # vertices named in a coverage error
 VERTICES_PER_PARTITION = 20_000
-EDGES_PER_PARTITION = 40_000
+EDGES_PER_PARTITION = 100_000
 MAX_OBSERVED_GRAPHS = 64  # above this, per-graph figures come from a grouped collect
 
 
@@ -154,7 +153,7 @@ def pagerank(
     gmap = F.broadcast(
         spark.createDataFrame([(*k, i, n_of[i]) for i, k in enumerate(keys)], key_schema)
     )
-    parts = _partitions(spark, sum(n_of.values()), sum(int(r["m"]) for r in sizes))
+    parts = _partitions(sum(n_of.values()), sum(int(r["m"]) for r in sizes))
 
     vg = _with_gid(v, gmap, group_cols, n_of).select(GID, "id", "n")
     eg = _with_gid(e, gmap, group_cols, n_of).select(
@@ -264,7 +263,7 @@ def pagerank(
     )
     convergence = conv.join(gmap, GID).select(*group_cols, "steps", "l1_change", "converged")
     if active and on_failure == "raise":
-        failed = ", ".join(str(names[g]) for g in active[:MAX_NAMED])
+        failed = ", ".join(str(names[g]) for g in active)
         raise PageRankConvergenceError(
             f"pagerank: power iteration failed to converge in {max_iter} iterations for {failed}",
             convergence,
@@ -276,11 +275,10 @@ def pagerank(
     return PageRankResult(ranks=ranks, convergence=convergence)
 
 
-def _partitions(spark: SparkSession, vertex_rows: int, edge_rows: int) -> int:
-    """Enough partitions for the rank state and the transition table, at most the configured count."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _partitions(vertex_rows: int, edge_rows: int) -> int:
+    """Enough partitions for the rank state and the transition table."""
     wanted = max(vertex_rows / VERTICES_PER_PARTITION, edge_rows / EDGES_PER_PARTITION)
-    return max(1, min(configured, math.ceil(wanted)))
+    return max(1, math.ceil(wanted))
 
 
 @contextmanager
@@ -405,19 +403,17 @@ def _check_vector(checked: DataFrame, names: dict[int, dict], kind: str, require
     )
     problems = []
     if require_all and any(r["missing"] for r in stats):
-        sample = (
+        unvalued = (
             checked.where(F.col("value").isNull())
             .select(GID, "id")
             .orderBy(GID, "id")
-            .limit(MAX_NAMED)
             .collect()
         )
-        missing = sum(int(r["missing"]) for r in stats)
         listed = ", ".join(
-            f"{r['id']} in {names[int(r[GID])]}" if names[int(r[GID])] else str(r["id"]) for r in sample
+            f"{r['id']} in {names[int(r[GID])]}" if names[int(r[GID])] else str(r["id"]) for r in unvalued
         )
         problems.append(
-            f"{kind} vector must have a value for every vertex; {missing} missing, for example {listed}"
+            f"{kind} vector must have a value for every vertex; {len(unvalued)} missing: {listed}"
         )
     for r in stats:
         where = f" in {names[int(r[GID])]}" if names[int(r[GID])] else ""
