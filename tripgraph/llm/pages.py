@@ -111,8 +111,11 @@ class Labeller:
             "o": rng.standard_normal(2 * HIDDEN + 1) / np.sqrt(HIDDEN),
         }
 
-    def _read(self, x: np.ndarray, mask: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after every step of time-major ``x``; steps beyond a sequence keep its state."""
+    def _read(self, x: np.ndarray, mask: np.ndarray, w: np.ndarray, learn: bool) -> tuple[np.ndarray, list]:
+        """States after every step of time-major ``x``; steps beyond a sequence keep its state.
+
+        What each step computed is kept only to ``learn`` from it.
+        """
         h = c = np.zeros((x.shape[1], HIDDEN))
         states, trace = np.empty((*x.shape[:2], HIDDEN)), []
         for t in range(len(x)):
@@ -121,7 +124,8 @@ class Labeller:
             i, f, o, g = _sigmoid(i), _sigmoid(f + 1), _sigmoid(o), np.tanh(g)
             new = f * c + i * g
             live = mask[t][:, None]
-            trace.append((z, i, f, o, g, c, np.tanh(new), live))
+            if learn:
+                trace.append((z, i, f, o, g, c, np.tanh(new), live))
             h, c = np.where(live, o * np.tanh(new), h), np.where(live, new, c)
             states[t] = h
         return states, trace
@@ -138,13 +142,13 @@ class Labeller:
             dc = np.where(live, up * f, dc)
         return total
 
-    def _both(self, pages: list[np.ndarray]) -> tuple:
+    def _both(self, pages: list[np.ndarray], learn: bool = False) -> tuple:
         steps = max(len(p) for p in pages)
         x, mask = np.zeros((steps, len(pages), WIDTH)), np.zeros((steps, len(pages)), bool)
         for k, page in enumerate(pages):
             x[: len(page), k], mask[: len(page), k] = page, True
-        ahead, one = self._read(x, mask, self.p["w0"])
-        behind, two = self._read(x[::-1], mask[::-1], self.p["w1"])
+        ahead, one = self._read(x, mask, self.p["w0"], learn)
+        behind, two = self._read(x[::-1], mask[::-1], self.p["w1"], learn)
         states = np.concatenate([ahead, behind[::-1], np.ones((*mask.shape, 1))], axis=2)
         return states, mask, one, two
 
@@ -152,8 +156,10 @@ class Labeller:
         """For every block of every page the probability that it belongs to the article."""
         out: list[np.ndarray] = [np.zeros(0)] * len(pages)
         order = sorted((i for i in range(len(pages)) if len(pages[i])), key=lambda i: len(pages[i]))
-        for k in range(0, len(order), 64):
-            part = order[k : k + 64]
+        while order:
+            # The longest pages left, fewer at a time the longer they are.
+            n = max(1, min(64, 20_000 // len(pages[order[-1]])))
+            part, order = order[-n:], order[:-n]
             states = self._both([pages[i] for i in part])[0]
             p = _sigmoid(states @ self.p["o"])
             for column, i in enumerate(part):
@@ -169,7 +175,7 @@ class Labeller:
             order = rng.permutation(len(pages))
             for k in range(0, len(order), 32):
                 part = order[k : k + 32]
-                states, mask, one, two = self._both([pages[i] for i in part])
+                states, mask, one, two = self._both([pages[i] for i in part], learn=True)
                 wanted = np.zeros(mask.shape)
                 for column, i in enumerate(part):
                     wanted[: len(labels[i]), column] = labels[i]
