@@ -112,6 +112,20 @@ def test_batch_plan_matches_sequential_walk(spark, sizes_bytes):
     assert first == {f"/p/{i:04d}" for i, b in enumerate(expected) if b == 0}
 
 
+def test_jobs_of_a_plan_hardly_grow_with_its_batches(spark):
+    def jobs(batches):
+        group = f"plan-{batches}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            df = spark.range(batches).selectExpr("format_string('/p/%06d', id) AS path", "900L AS length")
+            assert batch_plan(df, 1000 / MIB).select("batch").distinct().count() == batches
+            return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert jobs(1000) < 3 * jobs(10)
+
+
 def test_list_folder_keeps_every_entry(spark, tmp_path):
     (tmp_path / "a.parquet").write_bytes(b"x" * 1200)
     (tmp_path / ".hidden.parquet").write_bytes(b"x" * 10)

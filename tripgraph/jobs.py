@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ from tripgraph.sources.tables import (
     read_zone_vectors,
     read_zones,
 )
-from tripgraph.sources.trips import TableTripSource, file_row_counts
+from tripgraph.sources.trips import ParquetFileTripSource, TableTripSource, file_row_counts
 from tripgraph.streaming.trips import (
     provider_stream,
     read_pair_counts,
@@ -462,9 +463,9 @@ def pagerank_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def pagerank_fixed_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band's stationary ranks to within 1e-5 in L1, however many steps it takes."""
     graphs = _graphs(spark, data_dir)
-    # Stopping at an L1 change below 1e-10 bounds the distance to the fixed
-    # point by alpha / (1 - alpha) * 1e-10.
-    result = zr.rank_band_graphs(graphs, abs_tol=1e-10, max_iter=1000)
+    # Stopping at an L1 change below 1e-7 bounds the distance to the fixed
+    # point by alpha / (1 - alpha) * 1e-7, which is below 1e-6.
+    result = zr.rank_band_graphs(graphs, abs_tol=1e-7, max_iter=1000)
     totals = result.ranks.groupBy("cluster").agg(F.sum("rank").alias("_t"))
     return result.ranks.join(totals, "cluster").select(
         "cluster", "id", (F.col("rank") / F.col("_t")).alias("rank")
@@ -571,6 +572,30 @@ def refresh_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest
 
 
+def follow_folder(
+    spark: SparkSession, data_dir: str, landing_dir: str, state_dir: str, keep_running: bool = False
+) -> DataFrame:
+    """Ingest the Parquet files of a landing folder and rank the zones over all trips so far.
+
+    ``state_dir`` keeps trips, loads and outputs; a later call with the same
+    folder resumes there and takes only new files. ``keep_running`` polls the
+    folder for ever, reranking after ten batches or a minute without new files.
+    Returns the ranks over the whole table; ``data_dir`` holds the zones.
+    """
+    name = f"followed_{zlib.crc32(state_dir.encode()):08x}"
+    ingest = FeedIngest(
+        spark, ParquetFileTripSource(spark), f"{name}_trips", f"{name}_processed", location=state_dir
+    )
+    ingest.setup()
+    zones = read_zones(spark, data_dir)
+
+    def rerank(trips: DataFrame) -> None:
+        zr.zone_ranks_by_band(trips, zones, output_dir=f"{state_dir}/zone-ranks")
+
+    run_with_refresh(ingest, lambda: feed.list_folder(spark, landing_dir), rerank, stop_when_idle=not keep_running)
+    return csv_sink.read_ranks(spark, f"{state_dir}/zone-ranks/ranks").toDF("cluster", "id", "rank")
+
+
 # --------------------------------------------------------------- streaming
 
 

@@ -263,9 +263,9 @@ def pagerank(
     )
     convergence = conv.join(gmap, GID).select(*group_cols, "steps", "l1_change", "converged")
     if active and on_failure == "raise":
-        failed = ", ".join(str(names[g]) for g in active)
+        failed = ", ".join(f"{names[g] or 'the graph'} by {last_err.get(g, float('nan')):.3g}" for g in active)
         raise PageRankConvergenceError(
-            f"pagerank: power iteration failed to converge in {max_iter} iterations for {failed}",
+            f"ranks still change by more than allowed after step {max_iter}: {failed}",
             convergence,
         )
     ranks = finished[0]

@@ -16,22 +16,12 @@ from pyspark.sql import functions as F
 from tripgraph.config import PROVIDERS
 
 
-# Longest file list passed to the Parquet reader as an IN filter; longer lists
-# are applied as a semi-join instead.
-MAX_LISTED_FILES = 10_000
-
-
 def rows_of_file_table(df: DataFrame, files: DataFrame, file_col: str = "path") -> DataFrame:
-    """Rows of ``df`` whose ``source_file`` is in the ``files`` table.
+    """Rows of ``df`` whose ``source_file`` is in the ``files`` table, of any length.
 
-    A short list (checked by counting it) becomes an ``IN`` filter that reaches
-    the Parquet reader, so row groups of other files are skipped; a longer one
-    is a semi-join, planned by adaptive execution with its runtime size check.
+    Adaptive execution sends the list to every task if it is small when it runs.
     """
-    chosen = files.select(F.col(file_col).alias("source_file")).where(F.col("source_file").isNotNull()).distinct()
-    if chosen.limit(MAX_LISTED_FILES + 1).count() <= MAX_LISTED_FILES:
-        paths = sorted(r[0] for r in chosen.collect())
-        return df.where(F.col("source_file").isin(paths))
+    chosen = files.select(F.col(file_col).alias("source_file"))
     return df.join(chosen, "source_file", "left_semi")
 
 
