@@ -115,3 +115,15 @@ def test_main_text_of_made_up_page(spark, sf0001):
     table = spark.createDataFrame([(1, "u", page), (2, "u", None)], "page_id long, url string, html string")
     got = {r.page_id: r.text for r in pages.main_text(table, model).collect()}
     assert got == {1: "A & B\n\nFirst text of the article. More of it.\n\nSecond paragraph of the article.", 2: ""}
+
+
+def test_empty_and_odd_tables(spark, odd):
+    tables = {name: spark.read.parquet(f"{odd}/{name}.parquet") for name in ("documents", "labels", "pages")}
+    for rows in (lambda df: df, lambda df: df.limit(0)):
+        texts, labels, html = (rows(tables[name]) for name in ("documents", "labels", "pages"))
+        count = texts.count()
+        for module in (quality, toxicity):
+            scores = [r.score for r in module.score(texts, module.train(texts, labels)).collect()]
+            assert len(scores) == count and all(0 <= s <= 1 for s in scores)
+        assert pages.main_text(html, pages.train(html, layouts=40)).where("text IS NOT NULL").count() == html.count()
+    assert minhash.near_duplicates(texts).isEmpty() and personal.find_personal_data(texts).isEmpty()
