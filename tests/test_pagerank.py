@@ -2,6 +2,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tripgraph.operators import pagerank as pagerank_module
 from tripgraph.operators.pagerank import PageRankConvergenceError, VectorError, pagerank
 
 # The small graph of the design notes: vertex 1 has a self-loop, 4 is isolated,
@@ -100,3 +101,11 @@ def test_scaling_weights_changes_nothing(spark, graph, factor):
     base = ranks_of(pagerank(v, e, weight_col="weight"))
     scaled = ranks_of(pagerank(v, e.selectExpr("src", "dst", f"weight * {factor} AS weight"), weight_col="weight"))
     assert scaled == pytest.approx(base, abs=1e-12)
+
+
+def test_figures_of_many_graphs_are_grouped(spark, graph, monkeypatch):
+    monkeypatch.setattr(pagerank_module, "MAX_OBSERVED_GRAPHS", 0)
+    result = pagerank(*graph)
+    steps, ranks = EXPECTED["default"]
+    assert result.convergence.first()["steps"] == steps
+    assert ranks_of(result) == pytest.approx(ranks, abs=1e-8)
