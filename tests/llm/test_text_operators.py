@@ -2,6 +2,7 @@
 
 
 import numpy as np
+import pyarrow as pa
 
 from tripgraph.llm import chat, decontamination, minhash, pages, personal, quality, secrets, toxicity, vectors
 
@@ -69,6 +70,19 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_pair_leaves_its_first_shared_bucket_whatever_its_sketches_say():
+    # Made-up buckets: all bytes of the sketches agree, but only bands 3 and 5 are shared.
+    mine = np.arange(minhash.BANDS)
+    theirs = np.where(np.isin(mine, [3, 5]), mine, -1 - mine)
+    sketch = bytes(minhash.SKETCH)
+    found = []
+    for band in (3, 5):
+        columns = {"id": [1, 2], "band": [band] * 2, "c": [1, 2], "n": [9, 9], "sketch": [sketch] * 2}
+        table = pa.table({**columns, "bands": [mine.tobytes(), theirs.tobytes()]})
+        found.append(minhash._promising(80)(table).to_pylist())
+    assert found == [[{"a": 1, "b": 2}], []]
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((5, 16))

@@ -60,6 +60,12 @@ def _lowest(found: np.ndarray, slices: np.ndarray) -> np.ndarray:
     return lowest
 
 
+def _band_keys(rows: np.ndarray) -> np.ndarray:
+    """The bucket of every band, one row per signature; coordinates beyond the bands are ignored."""
+    bands = rows[:, : BANDS * ROWS].astype(np.uint64).reshape(-1, BANDS, ROWS)
+    return mixed((bands * ODD[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
 def _signatures(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = signature_slices()
@@ -70,10 +76,9 @@ def _signatures(shingle: int):
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 rows.append(_lowest(found, slices))
-            bands = np.array(rows, np.uint64).reshape(-1, BANDS, ROWS)
-            keys = mixed((bands * ODD[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+            keys = _band_keys(np.array(rows, np.uint32).reshape(-1, BANDS * ROWS))
             offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS)
-            flat = pa.array(keys.reshape(-1).view(np.int64))
+            flat = pa.array(keys.reshape(-1))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -110,10 +115,12 @@ def _sketches(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = signature_slices(SKETCH)
         for batch in batches:
-            sketches = [
-                _lowest(shingle_set(data, shingle), slices).astype(np.uint8).tobytes() for data in texts(batch.column(1))
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())], ["id", "sketch"])
+            rows = [_lowest(shingle_set(data, shingle), slices) for data in texts(batch.column(1))]
+            rows = np.array(rows, np.uint32).reshape(-1, SKETCH)
+            sketches = pa.array([row.tobytes() for row in rows.astype(np.uint8)], pa.binary())
+            # The sketch starts with the signature, cut to bytes; only whole values tell the buckets.
+            bands = pa.array([row.tobytes() for row in _band_keys(rows)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sketches, bands], ["id", "sketch", "bands"])
 
     return run
 
@@ -126,6 +133,7 @@ def _promising(percent: int):
         band = table["band"][0].as_py()
         component, n = table["c"].to_numpy(), table["n"].to_numpy()
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
+        bands = np.frombuffer(b"".join(table["bands"].to_pylist()), np.int64).reshape(-1, BANDS)
         names, sizes = np.unique(component, return_counts=True)
         # Each pair across components has a member outside the largest one.
         outside = component != names[sizes.argmax()]
@@ -136,9 +144,8 @@ def _promising(percent: int):
             other = np.flatnonzero(other)
             equal = np.count_nonzero(sketches[other] == sketches[i], axis=1)
             near = other[equal >= (percent / 100 - MARGIN) * SKETCH]
-            # A pair leaves only the first bucket it shares: no band before this one agrees.
-            before = sketches[near, : band * ROWS] == sketches[i, : band * ROWS]
-            near = near[~before.reshape(len(near), band, ROWS).all(axis=2).any(axis=1)]
+            # A pair leaves only the first bucket it shares.
+            near = near[~(bands[near, :band] == bands[i, :band]).any(axis=1)]
             left.append(np.minimum(ids[near], ids[i]))
             right.append(np.maximum(ids[near], ids[i]))
         return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
@@ -213,7 +220,7 @@ def near_duplicates(
         .where("lo != hi")
         .select("bucket", "blocks")
     )
-    sketches = stored(crowded.mapInArrow(_sketches(shingle), "id long, sketch binary"), "sketches")
+    sketches = stored(crowded.mapInArrow(_sketches(shingle), "id long, sketch binary, bands binary"), "sketches")
     block = F.pmod(F.xxhash64("id"), "blocks")
     meetings = F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
@@ -222,7 +229,7 @@ def near_duplicates(
     promising = (
         labelled.join(apart, "bucket")
         .join(sketches, "id")
-        .select("bucket", F.explode(meetings).alias("m"), "band", "id", "n", "c", "sketch")
+        .select("bucket", F.explode(meetings).alias("m"), "band", "id", "n", "c", "sketch", "bands")
         .groupBy("bucket", "m")
         .applyInArrow(_promising(percent), "a long, b long")
         .distinct()
