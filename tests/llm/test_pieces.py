@@ -1,4 +1,4 @@
-"""Encoding is compared with SentencePiece's own Viterbi over the same pieces and scores."""
+"""Encoding is compared with SentencePiece's own: merges, and Viterbi over the same pieces and scores."""
 
 import os
 
@@ -52,13 +52,23 @@ TEXTS = [
 
 
 def test_round_trip(model):
-    pieces = Pieces(model)
-    for text, ids in zip(TEXTS, pieces.encode(TEXTS)):
-        assert pieces.decode(np.frombuffer(ids, np.int32).tolist()) == text
+    for pieces in (Pieces(model), Pieces(as_unigram(model))):
+        for text, ids in zip(TEXTS, pieces.encode(TEXTS)):
+            assert pieces.decode(np.frombuffer(ids, np.int32).tolist()) == text
+
+
+def test_byte_pair_ids_are_those_of_sentencepiece(model, spark, sf0001):
+    own, other = Pieces(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    rows = spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()
+    # A space mark in the text is told from a space here, but not there.
+    texts = [t for t in [*TEXTS, *(r.text or "" for r in rows)] if "▁" not in t]
+    for text, ids in zip(texts, own.encode(texts)):
+        assert np.frombuffer(ids, np.int32).tolist() == other.encode(text), text
 
 
 def test_best_path_scores_as_high_as_sentencepiece(model, spark, sf0001):
-    own, other = Pieces(model), sentencepiece.SentencePieceProcessor(model_proto=as_unigram(model))
+    model = as_unigram(model)
+    own, other = Pieces(model), sentencepiece.SentencePieceProcessor(model_proto=model)
     rows = spark.read.parquet(f"{sf0001}/documents.parquet").select("text").limit(60).collect()
     texts = [t for t in TEXTS if "▁" not in t and "\0" not in t and "<" not in t] + [r.text or "" for r in rows]
     for text, ids in zip(texts, own.encode(texts)):

@@ -1,9 +1,13 @@
 """SentencePiece encoding and decoding over a given vocabulary.
 
-An Aho-Corasick automaton of all pieces runs once over the text. Wherever it
-stands, its output links name every piece that ends there, and each relaxes
-the best score of that position (Viterbi). The path with the highest sum of
-piece scores wins; among equals the one whose last piece is longest.
+A unigram model's scores are log probabilities. An Aho-Corasick automaton of all
+pieces runs once over the text. Wherever it stands, its output links name every
+piece that ends there, and each relaxes the best score of that position
+(Viterbi). The path with the highest sum of piece scores wins; among equals the
+one whose last piece is longest.
+
+A byte-pair model's scores are ranks of merges, whose sum means nothing. Its
+texts are encoded by SentencePiece's own merges in that order.
 """
 
 from __future__ import annotations
@@ -25,10 +29,47 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # Encoded stretches that a task remembers before it starts afresh: about 120 MB.
 REMEMBERED = 500_000
 
+# Values of a model's type.
+UNIGRAM, BPE = 1, 2
+
+# Appended to a model, this switches off the space mark before each text and the
+# removal of spaces: fields that come later in a message replace earlier ones.
+_AS_GIVEN = b"\x1a\x04\x18\x00\x20\x00"
+
 # Stands for a space mark of the text itself among stretches, which are never empty.
 _MARK = ""
 
 
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """Number and value of each field of a protocol buffer message."""
+    at = 0
+
+    def varint() -> int:
+        nonlocal at
+        value = shift = 0
+        while True:
+            byte = message[at]
+            value |= (byte & 127) << shift
+            at, shift = at + 1, shift + 7
+            if byte < 128:
+                return value
+
+    while at < len(message):
+        key = varint()
+        if key & 7 == 0:
+            yield key >> 3, varint()
+            continue
+        size = {1: 8, 5: 4}.get(key & 7) or varint()
+        yield key >> 3, message[at : at + size]
+        at += size
+
+
+def model_type(model: bytes) -> int:
+    """The type that the trainer's settings (field 2) name in their field 3; unigram if they name none."""
+    settings = b"".join(value for number, value in _fields(model) if number == 2)
+    return dict(_fields(settings)).get(3, UNIGRAM)
+
+
 class Pieces:
     """Encoder and decoder for the pieces and scores of a SentencePiece model with byte pieces."""
 
@@ -43,10 +84,15 @@ class Pieces:
         # A character without a piece costs more than any piece and is spelled in bytes.
         self.unknown = size
         self.scores[size] = min(self.scores[i] for i in names) - 10
-        self.automaton = ahocorasick.Automaton()
-        for i, name in names.items():
-            self.automaton.add_word(name, i)
-        self.automaton.make_automaton()
+        if model_type(model) == BPE:
+            self.merges = sentencepiece.SentencePieceProcessor(model_proto=model + _AS_GIVEN)
+            self._paths = self._merged
+        else:
+            self.automaton = ahocorasick.Automaton()
+            for i, name in names.items():
+                self.automaton.add_word(name, i)
+            self.automaton.make_automaton()
+            self._paths = self._best_paths
         self.bytes = [names.get(i, "").replace(SPACE, " ").encode() for i in range(size)]
         for b, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([b])
@@ -55,6 +101,10 @@ class Pieces:
         self.stretch = re.compile(r"(?s).+" if joined else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
         self.known: dict[str, bytes] = {}
 
+    def _merged(self, stretches: list[str]) -> list[bytes]:
+        """Ids, as 32-bit integers, that are left of each stretch when no merge applies any more."""
+        return [np.array(ids, np.int32).tobytes() for ids in self.merges.encode(stretches, num_threads=1)]
+
     def _best_paths(self, stretches: list[str]) -> list[bytes]:
         """Ids, as 32-bit integers, of the best path through each stretch."""
         text = "\0".join(stretches) + "\0"
@@ -121,7 +171,7 @@ class Pieces:
             self.known.clear()
         new = list(set(itertools.chain.from_iterable(cut)) - self.known.keys() - {_MARK})
         for i in range(0, len(new), 20_000):
-            self.known.update(zip(new[i : i + 20_000], self._best_paths(new[i : i + 20_000])))
+            self.known.update(zip(new[i : i + 20_000], self._paths(new[i : i + 20_000])))
         self.known[_MARK] = np.array([self.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
         return [b"".join(map(self.known.__getitem__, stretches)) for stretches in cut]
 
