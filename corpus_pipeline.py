@@ -19,11 +19,20 @@ from tripgraph.session import new_work_path
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` but for the texts in ``found``, named by ``doc_id`` and ``version``, a hash of the text.
+
+    Other texts under the same id stay, and so do other texts without an id.
+    """
+    gone = found.select(F.col("doc_id").alias("gone"), "version").distinct()
+    same = docs["doc_id"].eqNullSafe(F.col("gone")) & (F.xxhash64(docs["text"]) == F.col("version"))
+    return docs.join(gone, same, "left_anti")
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labelled ones among them."""
     model = quality.train(docs, read_table(spark, data_dir, "labels"))
-    bad = quality.score(docs, model).where(F.col("score") < quality.ACCEPTED).select(F.col("doc_id").alias("bad"))
-    return docs.join(bad.distinct(), docs["doc_id"].eqNullSafe(F.col("bad")), "left_anti")
+    return without(docs, quality.score(docs, model).where(F.col("score") < quality.ACCEPTED))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,8 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    found = decontamination.contaminated(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.select(F.col("doc_id").alias("hit")).distinct(), F.col("doc_id").eqNullSafe(F.col("hit")), "left_anti")
+    return without(docs, decontamination.contaminated(docs, read_table(spark, data_dir, "benchmark")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

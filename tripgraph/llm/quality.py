@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripgraph.llm.hashing import NOT_SPACE, ODD, mixed, run_hasher, texts, word_bounds
 from tripgraph.llm.labelled import fit_logistic, training_sample
@@ -101,15 +102,17 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = 3000) -> Qua
 
 
 def score(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """``documents``' ids and the probability that each whole text is good: (``doc_id``, ``score``).
+    """The probability that each whole text is good: (``doc_id``, ``version``, ``score``).
 
+    ``version`` is a hash of the text, which tells texts under one id apart.
     Null and empty texts have no n-grams and get the model's score for that.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = pa.array([model.score(features(t)) for t in texts(batch.column(1))], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), scores], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), scores], ["doc_id", "version", "score"])
 
-    docs = documents.select("doc_id", "text")
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    docs = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"doc_id {doc_id}, version long, score double")
