@@ -120,6 +120,17 @@ def test_held_out_accuracy(spark, sf001):
         assert np.mean(right) >= least, label
 
 
+def test_blocks_outside_the_head_are_kept():
+    def found(page):
+        return [text for _, text, _ in pages.blocks(page)]
+
+    assert found('<body><div class="article-head"><h1>A</h1></div><p id=head>B</p><header role="head">C</header>') == ["A", "B", "C"]
+    for start in ("<body><p>", "<p>", "<div>", "", "<b>", "<img src=x>"):
+        assert found(f"<html><head><meta a=b><title>T</title><link a=b>{start}A<p>B") == ["A", "B"], start
+    assert found("<head><title>T<body>A") == ["A"]
+    assert found("<html><head><title>Use of <p> tags</title></head><body>A</body></html>") == ["A"]
+
+
 def test_main_text_of_made_up_page(spark, sf0001):
     model = pages.train(spark.read.parquet(f"{sf0001}/pages.parquet"))
     page = (

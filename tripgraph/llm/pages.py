@@ -31,6 +31,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that the next one of their kind closes.
 IMPLIED = frozenset("p li dt dd tr td th option".split())
+# Elements that may start in a page's head besides those that are skipped whole; any other ends it.
+HEAD = frozenset("title meta link base basefont bgsound noframes".split())
 
 PATH, WORDS, HIDDEN = 48, 16, 16
 WIDTH = PATH + WORDS + 3
@@ -44,8 +46,11 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            path = tuple(name for _, names in stack for name in names)
-            if "head" not in path:
+            if stack and stack[-1][0] == "head":
+                # Text of its own ends a head, too.
+                stack.pop()
+            if not (stack and stack[-1][0] == "title" or any(name == "head" for name, _ in stack)):
+                path = tuple(name for _, names in stack for name in names)
                 found.append((path, joined, min(1.0, linked / len(joined))))
         text.clear()
         linked = 0
@@ -69,7 +74,12 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
                 del stack[depth:]
-        elif name not in VOID:
+            continue
+        if name == "body" or stack and stack[-1][0] == "head" and name not in HEAD:
+            # The end tag of a head may be left out.
+            depth = next((i for i, (open_name, _) in enumerate(stack) if open_name == "head"), len(stack))
+            del stack[depth:]
+        if name not in VOID:
             if stack and name in IMPLIED and stack[-1][0] == name:
                 stack.pop()
             words = re.findall("[a-z]+", " ".join(filter(None, (v for x in NAMES.findall(m[4]) for v in x))).lower())
