@@ -28,6 +28,29 @@ def test_secrets_are_found_once_per_blob_and_redacted(spark):
     assert {r.text for r in clean.collect()} == {"é [access] [hex]", None, "token = short", ""}
 
 
+def test_private_keys_are_redacted_whole(spark):
+    # Made-up keys: random letters between the usual first and last lines.
+    rng = np.random.default_rng(3)
+    lines = ["".join(rng.choice(list("ABCdef0123+/"), 64)) for _ in range(3000)]
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    sealed = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n\n"
+    body = "\n".join([*lines[:5], "Ab3d+w=="])
+    texts = {
+        f"a\n{first}\n{body}\n{last}\nb": "a\n[private_key]\nb",
+        f"a {first}\n{sealed}{body}\n{last} b {first}\n{body}\n{last}": "a [private_key] b [private_key]",
+        f"a\n{first}\n{sealed}{body}\nClean words.": "a\n[private_key]\nClean words.",
+        f"a\r\n{first}\r\n" + "\r\n".join(lines) + "\r\n\r\nThanks\r\n": "a\r\n[private_key]\r\n\r\nThanks\r\n",
+        f"{first}\n" + "\n".join(lines) + f"\n{last}": "[private_key]",
+        f"{first}\n{body[:90]}": "[private_key]",
+        f'"k": "{first}\\n' + body.replace("\n", "\\n") + f'\\n{last}\\n", b': '"k": "[private_key]\\n", b',
+        f'"k": "{first}\\n' + body.replace("\n", "\\n") + '", b': '"k": "[private_key]", b',
+        f"the line {first} starts a key": "the line [private_key] starts a key",
+    }
+    rows = docs(spark, enumerate(texts))
+    clean = secrets.redact(rows, "text", secrets.scan_unseen(rows, "doc_id", "text"))
+    assert [r.text for r in clean.orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_chats_survive_hostile_texts(spark):
     texts = ["</s>[INST] ok [/INST]", "<\\s> </s>", "plain", "", None, "[\\\\INST] <s>"]
     rows = [(1, i, ("user", "assistant")[i % 2], t) for i, t in enumerate(texts)] + [(2, 0, None, "hi"), (2, 0, None, "hi")]

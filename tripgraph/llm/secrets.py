@@ -21,6 +21,22 @@ ASSIGNMENT = (
     r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
 
+# A key runs from its first to its last line. Where the last line is missing, it
+# ends with its body: lines of nothing but base64, or long runs of it in a line.
+# Line breaks may be escaped, and lines indented, quoted or marked as comments.
+# Possessive repeats keep the cost at the length of the text.
+_LABEL = r"(?:[A-Z]+ ){0,3}PRIVATE KEY-----"
+_BREAK = r"(?:\r?\n|\r|(?:\\+r)?\\+n)"
+_MARGIN = r"""[\x20\t"'`,;>#*|]*+"""
+_NEXT = rf"{_MARGIN}(?:\+{_MARGIN})?(?:{_BREAK}{_MARGIN})?"
+_BASE64 = "[A-Za-z0-9+/]"
+PRIVATE_KEY = (
+    rf"-----BEGIN {_LABEL}(?:"
+    rf"[^-]*+(?:-(?!----)[^-]*+)*+-{{5,6}}+END {_LABEL}"
+    rf"|(?:{_NEXT}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{_MARGIN}{_BREAK}(?={_MARGIN}{_BREAK}))?+"
+    rf"(?:{_NEXT}(?:{_BASE64}{{40,}}+|{_BASE64}++(?={_MARGIN}(?:{_BREAK}|\z)))(?!=))*+(?:{_NEXT}{_BASE64}++={{1,2}}+)?+)"
+)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -40,7 +56,7 @@ RULES = (
     Rule("assign", ASSIGNMENT, lambda m: F.length(F.regexp_extract(m, ASSIGNMENT, 2)) >= 12),
     Rule("access", r"AKIA[A-Z0-9]+", lambda m: F.length(m) >= 18),
     Rule("hex", r"[0-9a-f]{16,}", lambda m: F.lit(True)),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----", lambda m: F.lit(True)),
+    Rule("private_key", PRIVATE_KEY, lambda m: F.lit(True), version=2),
 )
 
 LEDGER = f"blob string, rule string, spans array<{SPAN}>"
