@@ -9,6 +9,7 @@ import pyarrow as pa
 
 _RANDOM = np.random.default_rng(20)
 _BYTE = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
+_EXACT_BYTE = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
 _BASE = 0x9E3779B97F4A7C15
 
@@ -49,15 +50,20 @@ def word_bounds(data: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, n
     return edges[::2], edges[1::2]
 
 
-def run_hasher(data: np.ndarray):
-    """A function that hashes runs of ``data``, given their bounds, with A-Z in lower case.
+def run_hasher(data: np.ndarray, exact: bool = False):
+    """A function that hashes runs of ``data``, given their bounds, with A-Z in lower case unless ``exact``."""
+    return sequence_hasher((_EXACT_BYTE if exact else _BYTE)[data])
 
-    Sums of bytes times powers of their place are kept for the whole text; the
-    inverse power moves a run to place 0.
+
+def sequence_hasher(values: np.ndarray):
+    """A function that hashes runs of 64-bit values, given their bounds.
+
+    Sums of values times powers of their place are kept for the whole sequence;
+    the inverse power moves a run to place 0.
     """
-    power, inverse = _power_table(len(data))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * power[: len(data)], dtype=np.uint64, out=total[1:])
+    power, inverse = _power_table(len(values))
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[: len(values)], dtype=np.uint64, out=total[1:])
     return lambda start, end: mixed((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 

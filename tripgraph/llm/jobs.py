@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgraph.llm import chat, decontamination, minhash, pages, personal, pieces, quality, secrets, toxicity, vectors
+from tripgraph.llm import (
+    chat,
+    decontamination,
+    infilling,
+    lines,
+    minhash,
+    negatives,
+    pages,
+    personal,
+    pieces,
+    quality,
+    secrets,
+    toxicity,
+    vectors,
+)
 from tripgraph.llm.labelled import held_out
 from tripgraph.llm.spans import describe_spans
 
@@ -110,3 +124,29 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_table(spark, data_dir, "pages")
     found = pages.main_text(table, pages.train(table))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: measures of its text and whether it is kept, shared lines of its host left out."""
+    judged = lines.judge(read_table(spark, data_dir, "documents"))
+    return judged.withColumnRenamed("failed", "base_failed")
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector."""
+    return negatives.hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its fill-in-the-middle form, the lengths of the parts, and digests of the output and of the text restored from it."""
+    cut = infilling.fill_in_middle(read_table(spark, data_dir, "documents"))
+    text = infilling.restored(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(text, 256).alias("restored_sha256"),
+    )
