@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgraph.llm import decontamination, minhash, pieces, quality, secrets
+from tripgraph.llm.components import stored
 from tripgraph.llm.jobs import read_table
 from tripgraph.session import new_work_path
 
@@ -36,9 +37,24 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = minhash.near_duplicates(docs).where("doc_id != component_id")
-    return docs.join(groups.select(F.col("doc_id").alias("copy")).distinct(), F.col("doc_id") == F.col("copy"), "left_anti")
+    """One document of each group of near-duplicates: the one with the smallest id, where ids tell documents apart.
+
+    Texts under a shared id, or without one, are documents of their own; a row
+    that repeats id and text is a copy.
+    """
+    repeated = stored(
+        docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("shared")),
+        "shared-ids",
+    )
+    # Documents without an id of their own are named by a hash instead; all others keep their id.
+    unclear = F.col("doc_id").isNull() | F.col("shared").isNotNull()
+    named = docs.join(repeated, F.col("doc_id") == F.col("shared"), "left").withColumn(
+        "node", F.when(unclear, F.xxhash64(F.lit("document"), "doc_id", "text")).otherwise(F.col("doc_id").cast("long"))
+    )
+    groups = minhash.near_duplicates(named, doc_id="node").where("node != component_id")
+    left = named.join(groups.select(F.col("node").alias("copy")).distinct(), F.col("node") == F.col("copy"), "left_anti")
+    once = left.where(~unclear).unionByName(left.where(unclear).dropDuplicates(["node"]))
+    return once.select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
