@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,end:int,match:string,before:string>"
 
+# Matches that are gathered in one array before arrays are joined.
+BLOCK = 128
+
+
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
 
 def find_spans(text: Column, pattern: str, keep: Callable[[Column], Column], context: int = 0) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` that pass ``keep``.
@@ -22,6 +30,9 @@ def find_spans(text: Column, pattern: str, keep: Callable[[Column], Column], con
     ``before`` holds up to ``context`` characters between the previous match
     and this one. ``pattern`` must not match the empty string. Text without a
     match gives an empty array, as null text does.
+
+    A growing array is copied at every step, so spans are gathered in blocks:
+    the time grows with the number of matches, not with its square.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
@@ -39,9 +50,35 @@ def find_spans(text: Column, pattern: str, keep: Callable[[Column], Column], con
             F.when(passed, F.concat(acc["out"], F.array(span))).otherwise(acc["out"]).alias("out"),
         )
 
+    def spans_from(at: Column, pairs: Column) -> Column:
+        start = F.struct(at.alias("at"), empty.alias("out"))
+        return F.aggregate(pairs, start, step, lambda acc: acc["out"])
+
+    def length(pairs: Column) -> Column:
+        return F.aggregate(
+            pairs, F.lit(0), lambda n, p: n + F.length(p["gaps"]) + F.coalesce(F.length(p["found"]), F.lit(0))
+        )
+
+    def in_blocks(pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK))
+        return F.transform(firsts, lambda first: F.slice(pairs, first, F.lit(BLOCK)))
+
+    def joined(blocks: Column) -> Column:
+        none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        starts = F.aggregate(
+            blocks,
+            none,
+            lambda acc, block: F.struct(
+                (acc["at"] + length(block)).alias("at"), F.concat(acc["starts"], F.array(acc["at"])).alias("starts")
+            ),
+            lambda acc: acc["starts"],
+        )
+        return F.flatten(F.zip_with(starts, blocks, spans_from))
+
     pairs = F.arrays_zip(gaps.alias("gaps"), found.alias("found"))
-    start = F.struct(F.lit(0).alias("at"), empty.alias("out"))
-    spans = F.aggregate(pairs, start, step, lambda acc: acc["out"])
+    spans = _bound(pairs, lambda all_pairs: F.when(F.size(all_pairs) <= BLOCK, spans_from(F.lit(0), all_pairs)).otherwise(
+        _bound(in_blocks(all_pairs), joined)
+    ))
     return F.when(F.coalesce(text.rlike(pattern), F.lit(False)), spans).otherwise(empty)
 
 
