@@ -97,11 +97,18 @@ def contaminated(
     finally:
         windows.unpersist()
     at = F.col("pos") - F.col("place") + 2
-    fits = (at >= 1) & (at + F.size("window") - 1 <= F.size("w"))
+    places = docs.select("doc_id", "version", "w", F.posexplode("w").alias("pos", "word"))
+    places = places.withColumn("skipped", F.lit(0))
+    if not small:
+        # A shuffled word takes along only the words that a window around it can hold.
+        skipped = F.greatest(F.col("pos") - window + 1, F.lit(0))
+        near = F.slice("w", skipped + 1, F.lit(2 * window - 1))
+        places = places.select("doc_id", "version", near.alias("w"), "pos", "word", skipped.alias("skipped"))
+    first = at - F.col("skipped")
+    fits = (first >= 1) & (first + F.size("window") - 1 <= F.size("w"))
     return (
-        docs.select("doc_id", "version", "w", F.posexplode("w").alias("pos", "word"))
-        .join(bounded(rarest), F.xxhash64("word") == F.col("anchor"))
-        .where(F.when(fits, F.slice("w", at, F.size("window")) == F.col("window")).otherwise(False))
+        places.join(bounded(rarest), F.xxhash64("word") == F.col("anchor"))
+        .where(F.when(fits, F.slice("w", first, F.size("window")) == F.col("window")).otherwise(False))
         .groupBy("doc_id", "version")
         .agg(
             F.collect_set(F.struct(at.alias("first"), (at + F.size("window") - 1).alias("last"))).alias("runs"),
