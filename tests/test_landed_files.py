@@ -1,7 +1,24 @@
 """Landed files count whatever their names and folders are."""
 
+import pytest
+
 from tripgraph import jobs
-from tripgraph.sources.trips import ParquetFileTripSource
+from tripgraph.operators.cleaning import UnresolvedColumnWarning
+from tripgraph.plans.ingest import ingest_landing_folder
+from tripgraph.sources.trips import ParquetFileTripSource, UnreadableFileWarning
+
+TRIP = (
+    "timestamp_ntz'2023-01-02 00:00:00' AS {p}pickup_datetime, timestamp_ntz'2023-01-02 01:00:00' AS {p}dropoff_datetime, "
+    "CAST(id % 7 AS {t}) AS PULocationID, CAST(2 AS {t}) AS DOLocationID"
+)
+
+
+def land(spark, tmp_path, target, select, rows=3):
+    """Write one Parquet file under exactly this name."""
+    made = tmp_path / "made" / str(abs(hash(str(target))))
+    spark.range(rows).selectExpr(*select.split("; ")).coalesce(1).write.parquet(str(made))
+    target.parent.mkdir(parents=True, exist_ok=True)
+    next(p for p in made.iterdir() if p.name.startswith("part-")).rename(target)
 
 
 def test_other_names_and_spaces_are_read(spark, tmp_path):
@@ -14,6 +31,50 @@ def test_other_names_and_spaces_are_read(spark, tmp_path):
     assert [r.source_file for r in rows.collect()] == [f"file:{path}"]
 
 
+def columns(prefix, kind="bigint", fare="fare_amount"):
+    return TRIP.format(p=prefix, t=kind).replace(", ", "; ") + f"; 9D AS {fare}"
+
+
+def test_any_admitted_name_is_ingested_once(spark, tmp_path):
+    landing, state = tmp_path / "land [x]", str(tmp_path / "state")
+    names = {
+        "a/yellow_tripdata_2023-01.parquet": columns("tpep_", "int"),
+        "a/yellow_tripdata_2023-02.parquet": columns("tpep_", "bigint"),
+        "a/yellow_tripdata_2023-03.parquet": columns("lpep_", "double"),
+        "b/_x.parquet": columns("", fare="base_passenger_fare"),
+        "b/_deep/_été 1.parquet": columns("lpep_"),
+        "trips [1].parquet": columns("tpep_"),
+        "a{b}*?.parquet": columns("", fare="base_passenger_fare"),
+        "c%20d+é.parquet": columns("lpep_", "double"),
+        # Both sources of a fare: the first one counts.
+        "both.parquet": columns("") + "; 5D AS base_passenger_fare",
+    }
+    for name, select in names.items():
+        land(spark, tmp_path, landing / name, select)
+    land(spark, tmp_path, landing / "b/.hidden.parquet", columns("tpep_"))
+    land(spark, tmp_path, landing / "b/upper.PARQUET", columns("tpep_"))
+    (landing / "small.parquet").write_text("<html>")
+    for _ in range(2):
+        got = ingest_landing_folder(spark, str(landing), state).collect()
+        assert sorted(r.source_file for r in got) == sorted(f"/{name}" for name in names for _ in range(3))
+        fares = {r.source_file: r.base_passenger_fare for r in got}
+        assert fares.pop("/both.parquet") == 5 and set(fares.values()) == {9}
+        assert all(r.DOLocationID == 2 and r.pickup_hour_of_week == 0 for r in got)
+
+
+def test_files_that_hold_no_trips_are_reported(spark, tmp_path):
+    landing = tmp_path / "landing"
+    land(spark, tmp_path, landing / "yellow_tripdata_2023-01.parquet", columns("tpep_"))
+    land(spark, tmp_path, landing / "yellow_tripdata_2023-02.parquet", columns("tpep_").rsplit("; ", 1)[0] + "; 1D AS x; 'y' AS z")
+    (landing / "page.parquet").write_text("<html>" * 200)  # an error page that is long enough to be let in
+    with pytest.warns() as said:
+        got = ingest_landing_folder(spark, str(landing), str(tmp_path / "state")).collect()
+    assert {r.source_file for r in got} == {"/yellow_tripdata_2023-01.parquet"}
+    lacking = [str(w.message) for w in said if w.category is UnresolvedColumnWarning]
+    assert any("2023-02" in text and "base_passenger_fare" in text for text in lacking)
+    assert any("page.parquet" in str(w.message) for w in said if w.category is UnreadableFileWarning)
+
+
 def test_followed_folder_takes_each_file_once(spark, sf0001, tmp_path):
     landing, state = tmp_path / "landing", str(tmp_path / "state")
     for month in (1, 2):

@@ -1,39 +1,51 @@
 import pytest
 
-from tripgraph.sinks.csv import current_generation, read_band_summary, read_ranks, write_band_summary, write_ranks
+from tripgraph import folders
+from tripgraph.sinks.csv import read_band_summary, read_ranks, write_band_summary, write_ranks
 
 
-def test_new_rank_output_replaces_the_previous_one(spark, tmp_path):
-    root = str(tmp_path / "ranks")
-    first = spark.createDataFrame(
-        [(0, 1, 0.25), (0, 2, 0.75), (1, 1, 1.0), (2, 5, 1.0)], "cluster int, id long, rank double"
-    )
-    older = write_ranks(first, root)
-    second = spark.createDataFrame([(0, 1, 0.5), (0, 2, 0.5)], "cluster int, id long, rank double")
-    newer = write_ranks(second, root)
-    assert current_generation(spark, root).endswith(newer.rsplit("/", 1)[-1])
-    got = sorted(tuple(r) for r in read_ranks(spark, root).collect())
-    assert got == [(0, 1, 0.5), (0, 2, 0.5)]  # bands 1 and 2 of the older run are gone
-    current = tmp_path / "ranks" / newer.rsplit("/", 1)[-1]
-    assert sorted(p.name for p in current.iterdir() if not p.name.startswith(("_", "."))) == ["pagerank_cluster=0"]
-    header = next((current / "pagerank_cluster=0").glob("*.csv")).read_text().splitlines()[0]
+def ranks(spark, rows):
+    return spark.createDataFrame(rows, "cluster int, id long, rank double")
+
+
+@pytest.mark.parametrize("same_process", [True, False])
+def test_new_rank_output_replaces_the_previous_one(spark, tmp_path, monkeypatch, same_process):
+    root = tmp_path / "ranks"
+    write_ranks(ranks(spark, [(0, 1, 0.25), (0, 2, 0.75), (1, 1, 1.0), (2, 5, 1.0)]), str(root))
+    if not same_process:
+        monkeypatch.setattr(folders, "_written", set())
+    write_ranks(ranks(spark, [(0, 1, 0.5), (0, 2, 0.5)]), str(root))
+    got = sorted(tuple(r) for r in read_ranks(spark, str(root)).collect())
+    assert got == [(0, 1, 0.5), (0, 2, 0.5)]
+    # No file of bands 1 and 2 of the earlier run is left.
+    assert [p.name for p in root.iterdir() if p.is_dir()] == ["pagerank_cluster=0"]
+    header = next((root / "pagerank_cluster=0").glob("*.csv")).read_text().splitlines()[0]
     assert header == "Key,Value"
-    # Nothing was deleted: the older generation is still stored.
-    assert (tmp_path / "ranks" / older.rsplit("/", 1)[-1] / "_SUCCESS").exists()
+    # What another process wrote is moved aside, never removed.
+    others = [p for p in tmp_path.iterdir() if p != root]
+    assert len(others) == (0 if same_process else 1)
+    assert all((p / "pagerank_cluster=2").exists() for p in others)
+
+
+def test_folders_of_others_are_never_removed(spark, tmp_path):
+    (tmp_path / "mine").mkdir()
+    assert not folders.remove_own(spark, str(tmp_path / "mine")) and (tmp_path / "mine").exists()
 
 
 def test_band_summary_file(spark, tmp_path):
-    root = str(tmp_path / "summary")
+    root = tmp_path / "summary"
     summary = spark.createDataFrame(
         [(0, 23.9, 0.0), (1, 167.98333333333332, 24.0)],
         "cluster int, max_pickup_hour_of_week double, min_pickup_hour_of_week double",
     )
-    target = write_band_summary(summary, root)
-    text = next((tmp_path / "summary" / target.rsplit("/", 1)[-1]).glob("*.csv")).read_text().splitlines()
+    for _ in range(2):
+        write_band_summary(summary, str(root))
+    [text] = [p.read_text().splitlines() for p in root.glob("*.csv")]
     assert text[0] == "Cluster,Max Pickup Hour of Week,Min Pickup Hour of Week"
-    back = sorted(tuple(r) for r in read_band_summary(spark, root).collect())
+    back = sorted(tuple(r) for r in read_band_summary(spark, str(root)).collect())
     assert back == [(0, 23.9, 0.0), (1, pytest.approx(167.98333333333332, abs=0), 24.0)]
 
 
-def test_reading_an_empty_root(spark, tmp_path):
+def test_reading_before_the_first_write(spark, tmp_path):
     assert read_ranks(spark, str(tmp_path / "nothing")).count() == 0
+    assert read_band_summary(spark, str(tmp_path / "nothing")).count() == 0

@@ -3,9 +3,10 @@
 Every job takes ``(spark, data_dir)``: ``data_dir`` holds the project's tables
 as ``<name>.parquet`` (the three raw provider tables, the landing-folder
 listing ``feed_files``, the earlier ingest's ``processed_files``, ``zones`` and
-``zone_vectors``). Each returns a DataFrame; jobs that write files or tables
-write them under a fresh folder of the shared work area
-(``spark.checkpoint.dir``) and return what they wrote, read back.
+``zone_vectors``). Each returns a DataFrame. Jobs that write files or tables
+write them under the shared work area (``spark.checkpoint.dir``) and return what
+they wrote, read back. Result files have one folder per job, ``outputs/<job>``,
+which each run replaces.
 
 Run one from the command line with ``python -m tripgraph <job> <data_dir>``.
 """
@@ -27,10 +28,10 @@ from tripgraph.operators.bands import assign_bands as assign_bands_op
 from tripgraph.operators.bands import band_summary as band_summary_op
 from tripgraph.operators.bands import band_table, pickup_minute_histogram as histogram_op
 from tripgraph.plans import zone_ranks as zr
-from tripgraph.plans.ingest import FeedIngest, run_with_refresh
-from tripgraph.session import new_work_path
+from tripgraph.plans.ingest import FeedIngest, RankRefresher, folder_ingest, run_with_refresh
+from tripgraph.session import new_work_path, output_path
 from tripgraph.sinks import csv as csv_sink
-from tripgraph.sinks.tables import append_trips, create_trip_table, read_trip_table
+from tripgraph.sinks.tables import append_trips, create_trip_table, loads_table, read_trip_table
 from tripgraph.sources import feed
 from tripgraph.sources.tables import (
     read_feed_listing,
@@ -39,7 +40,8 @@ from tripgraph.sources.tables import (
     read_zone_vectors,
     read_zones,
 )
-from tripgraph.sources.trips import ParquetFileTripSource, TableTripSource, file_row_counts
+from tripgraph.sources.trips import TableTripSource, file_row_counts
+from tripgraph.streaming.ranks import follow_listing
 from tripgraph.streaming.trips import (
     provider_stream,
     read_pair_counts,
@@ -291,7 +293,7 @@ def band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the band summary CSV (replacing its folder) and read it back."""
     model, histogram = zr.fit_bands(_clean(spark, data_dir))
-    path = new_work_path(spark, "band-summary")
+    path = output_path(spark, "band_summary_csv")
     csv_sink.write_band_summary(band_summary_op(band_table(histogram, model)), path)
     return csv_sink.read_band_summary(spark, path)
 
@@ -413,9 +415,9 @@ def pagerank_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return zr.pagerank_by_weekday(_clean(spark, data_dir), read_zones(spark, data_dir)).ranks
 
 
-def _band_ranks(spark: SparkSession, data_dir: str, method: str = "lloyd", **options):
-    graphs = _graphs(spark, data_dir, method)
-    output = new_work_path(spark, "zone-ranks")
+def _band_ranks(spark: SparkSession, data_dir: str, job: str, **options):
+    graphs = _graphs(spark, data_dir)
+    output = output_path(spark, job)
     result = zr.rank_band_graphs(graphs, **options)
     zr.write_outputs(graphs, result, output)
     return graphs, result, output
@@ -423,24 +425,25 @@ def _band_ranks(spark: SparkSession, data_dir: str, method: str = "lloyd", **opt
 
 def zone_ranks_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: zone ranks per time band, with band summary and rank files written."""
-    return _band_ranks(spark, data_dir)[1].ranks
+    return _band_ranks(spark, data_dir, "zone_ranks_by_band")[1].ranks
 
 
 def weighted_zone_ranks_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone ranks per band with edges weighted by trip counts."""
-    return _band_ranks(spark, data_dir, weighted=True)[1].ranks
+    return _band_ranks(spark, data_dir, "weighted_zone_ranks_by_band", weighted=True)[1].ranks
 
 
 def undirected_zone_ranks_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone ranks per band on undirected band graphs."""
-    return _band_ranks(spark, data_dir, directed=False)[1].ranks
+    return _band_ranks(spark, data_dir, "undirected_zone_ranks_by_band", directed=False)[1].ranks
 
 
 def personalized_zone_ranks_by_band(
     spark: SparkSession, data_dir: str, vector: str = "residents"
 ) -> DataFrame:
     """Zone ranks per band with random jumps following a named zone vector."""
-    return _band_ranks(spark, data_dir, personalization=_zone_vector(spark, data_dir, vector))[1].ranks
+    teleport = _zone_vector(spark, data_dir, vector)
+    return _band_ranks(spark, data_dir, "personalized_zone_ranks_by_band", personalization=teleport)[1].ranks
 
 
 def seeded_kmeans_zone_ranks_by_band(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
@@ -474,7 +477,7 @@ def pagerank_fixed_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_zones_by_band(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ten highest-ranked zones of each band."""
-    return zr.top_zones(_band_ranks(spark, data_dir)[1].ranks, n)
+    return zr.top_zones(_band_ranks(spark, data_dir, "top_zones_by_band")[1].ranks, n)
 
 
 def top_zone_names_by_band(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -487,13 +490,13 @@ def top_zone_names_by_band(spark: SparkSession, data_dir: str, n: int = 10) -> D
         F.trim("borough").alias("borough"),
         F.trim("zone_name").alias("zone_name"),
     )
-    top = zr.top_zones(_band_ranks(spark, data_dir)[1].ranks, n)
+    top = zr.top_zones(_band_ranks(spark, data_dir, "top_zone_names_by_band")[1].ranks, n)
     return top.join(zones, "id", "left").select("cluster", "position", "id", "borough", "zone_name", "rank")
 
 
 def ranks_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one Key,Value CSV per band (replacing the folder) and read them back."""
-    output = _band_ranks(spark, data_dir)[2]
+    output = _band_ranks(spark, data_dir, "ranks_csv")[2]
     return csv_sink.read_ranks(spark, f"{output}/ranks")
 
 
@@ -543,11 +546,34 @@ def feed_to_zone_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.setup()
     ingest.drain(lambda: read_feed_listing(spark, data_dir))
     graphs, result = zr.zone_ranks_by_band(
-        ingest.trips(), read_zones(spark, data_dir), output_dir=new_work_path(spark, "zone-ranks")
+        ingest.trips(), read_zones(spark, data_dir), output_dir=output_path(spark, "feed_to_zone_ranks")
     )
     return result.ranks
 
 
+def _publisher(zones: DataFrame, output_dir: str):
+    """Ranks all trips it is given and puts the outputs in place of the former ones."""
+
+    def rerank(trips: DataFrame) -> None:
+        zr.zone_ranks_by_band(trips, zones, output_dir=output_dir)[0].release()
+
+    return rerank
+
+
+def _published(spark: SparkSession, output_dir: str) -> DataFrame:
+    return csv_sink.read_ranks(spark, f"{output_dir}/ranks").toDF("cluster", "id", "rank")
+
+
+def _earlier_state(spark: SparkSession, data_dir: str, label: str) -> FeedIngest:
+    """An ingest whose table holds the listed files named in ``processed_files``, all of them ranked."""
+    listing, earlier = read_feed_listing(spark, data_dir), read_processed_files(spark, data_dir)
+    ingest = _feed_ingest(spark, data_dir, label)
+    ingest.setup(earlier)
+    ingest.backfill(listing.join(earlier.select("path"), "path", "left_semi"))
+    ingest.mark_ranked()
+    return ingest
+
+
 def refresh_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest new files into a table that holds the earlier-processed files, then rerank.
 
@@ -556,44 +582,89 @@ def refresh_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     after every ten appended batches and once the feed is drained; the newest
     ranks are returned, none if there was no new batch.
     """
-    listing = read_feed_listing(spark, data_dir)
-    earlier = read_processed_files(spark, data_dir)
-    ingest = _feed_ingest(spark, data_dir, "refresh")
-    ingest.setup(earlier)
-    ingest.backfill(listing.join(earlier.select("path"), "path", "left_semi"))
-    latest = spark.createDataFrame([], "cluster int, id long, rank double")
+    ingest = _earlier_state(spark, data_dir, "refresh")
+    output = f"{ingest.location}/zone-ranks"
+    run_with_refresh(
+        ingest, lambda: read_feed_listing(spark, data_dir), _publisher(read_zones(spark, data_dir), output)
+    )
+    return _published(spark, output)
 
-    def rerank(trips: DataFrame) -> None:
-        nonlocal latest
-        output = new_work_path(spark, "zone-ranks")
-        latest = zr.zone_ranks_by_band(trips, read_zones(spark, data_dir), output_dir=output)[1].ranks
 
-    run_with_refresh(ingest, lambda: read_feed_listing(spark, data_dir), rerank)
-    return latest
+def zone_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What newly landed files do to the ranking: each zone's rank per band before and after their ingest.
+
+    The trips before are the table as of its last load before the ingest. Each
+    side has bands of its own, paired by number.
+    """
+    ingest = _earlier_state(spark, data_dir, "changes")
+    before = ingest.last_load()
+    ingest.drain(lambda: read_feed_listing(spark, data_dir))
+    zones = read_zones(spark, data_dir)
+
+    def ranks(trips: DataFrame, name: str) -> DataFrame:
+        return zr.zone_ranks_by_band(trips, zones)[1].ranks.withColumnRenamed("rank", name)
+
+    old = ranks(ingest.trips(as_of=before), "rank_before")
+    if ingest.last_load() == before:
+        return old.withColumn("rank_after", F.col("rank_before"))
+    return old.join(ranks(ingest.trips(), "rank_after"), ["cluster", "id"], "full")
+
+
+def continuous_zone_ranks(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Follow the listing as a stream of arriving files from an empty state; returns the ranks published last.
+
+    With the ``state_dir`` of an earlier call it goes on where that one stopped.
+    """
+    state = state_dir or new_work_path(spark, "continuous")
+    name = f"continuous_{zlib.crc32(state.encode()):08x}"
+    ingest = FeedIngest(spark, _source(spark, data_dir), f"{name}_trips", f"{name}_processed", location=state)
+    ingest.setup()
+    refresher = RankRefresher(ingest, _publisher(read_zones(spark, data_dir), f"{state}/zone-ranks"))
+    # A stream takes a plain path for a folder; a pattern may name a single file too.
+    schema = read_feed_listing(spark, data_dir).schema
+    listing = spark.readStream.schema(schema).parquet(f"{data_dir}/feed_files.parque[t]")
+    follow_listing(listing, refresher, f"{state}/checkpoint")
+    return _published(spark, f"{state}/zone-ranks")
+
+
+def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the trip table empty, fill it, and create it again as a restart does: its columns and row counts.
+
+    Columns: ``position, column_name, data_type, rows_created, rows_kept``.
+    """
+    table, folder = _unique("created_trips"), new_work_path(spark, "created-trips")
+    create_trip_table(spark, table, folder)
+    created = spark.table(table).count() + spark.table(loads_table(table)).count()
+    append_trips(cleaning.clean_trips(_frames(spark, data_dir), keep=("source_file",)), table)
+    create_trip_table(spark, table, folder)
+    kept = read_trip_table(spark, table).count()
+    fields = enumerate(spark.table(table).schema.fields, start=1)
+    return spark.createDataFrame(
+        [(i, f.name, f.dataType.simpleString(), created, kept) for i, f in fields],
+        "position int, column_name string, data_type string, rows_created bigint, rows_kept bigint",
+    )
 
 
 def follow_folder(
     spark: SparkSession, data_dir: str, landing_dir: str, state_dir: str, keep_running: bool = False
 ) -> DataFrame:
-    """Ingest the Parquet files of a landing folder and rank the zones over all trips so far.
+    """Ingest the Parquet files below a landing folder and rank the zones over all trips so far.
 
     ``state_dir`` keeps trips, loads and outputs; a later call with the same
-    folder resumes there and takes only new files. ``keep_running`` polls the
-    folder for ever, reranking after ten batches or a minute without new files.
-    Returns the ranks over the whole table; ``data_dir`` holds the zones.
+    folder resumes there, takes only new files and makes up for a ranking that
+    was due. ``keep_running`` polls the folder for ever, reranking after ten
+    batches or a minute without new files. Returns the ranks over the whole
+    table; ``data_dir`` holds the zones.
     """
-    name = f"followed_{zlib.crc32(state_dir.encode()):08x}"
-    ingest = FeedIngest(
-        spark, ParquetFileTripSource(spark), f"{name}_trips", f"{name}_processed", location=state_dir
+    ingest = folder_ingest(spark, state_dir)
+    output = f"{ingest.location}/zone-ranks"
+    run_with_refresh(
+        ingest,
+        lambda: feed.list_folder(spark, landing_dir, recursive=True),
+        _publisher(read_zones(spark, data_dir), output),
+        stop_when_idle=not keep_running,
     )
-    ingest.setup()
-    zones = read_zones(spark, data_dir)
-
-    def rerank(trips: DataFrame) -> None:
-        zr.zone_ranks_by_band(trips, zones, output_dir=f"{state_dir}/zone-ranks")
-
-    run_with_refresh(ingest, lambda: feed.list_folder(spark, landing_dir), rerank, stop_when_idle=not keep_running)
-    return csv_sink.read_ranks(spark, f"{state_dir}/zone-ranks/ranks").toDF("cluster", "id", "rank")
+    return _published(spark, output)
 
 
 # --------------------------------------------------------------- streaming

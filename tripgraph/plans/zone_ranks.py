@@ -49,6 +49,11 @@ class BandGraphs:
     edges: DataFrame  # cluster, src, dst, weight
     vertices: DataFrame  # cluster, id
 
+    def release(self) -> None:
+        """Free what is kept in memory, once nothing more is computed from it."""
+        self.histogram.unpersist()
+        self.edges.unpersist()
+
 
 def declared_zone_ids(zones: DataFrame) -> DataFrame:
     """Declared zone ids, each once, as ``id bigint``."""
@@ -113,7 +118,7 @@ def rank_band_graphs(
 
 
 def write_outputs(graphs: BandGraphs, result: PageRankResult, output_dir: str) -> None:
-    """Band summary CSV and one rank CSV per band, each as a new current generation."""
+    """Band summary CSV and one rank CSV per band, each in place of the whole former output."""
     write_band_summary(band_summary(graphs.bands), f"{output_dir}/band_summary")
     write_ranks(result.ranks, f"{output_dir}/ranks")
 

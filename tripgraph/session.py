@@ -44,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if configured:
         root = configured
+    elif sc.master.startswith("local") and sc.getCheckpointDir():
+        root = sc.getCheckpointDir()
     elif sc.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="tripgraph-work-")
     else:
@@ -60,6 +62,11 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tripgraph/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, label: str) -> str:
+    """The folder under the shared work folder that holds the newest output of one job."""
+    return f"{checkpoint_root(spark)}/tripgraph/outputs/{label}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder and drop its lineage.
 

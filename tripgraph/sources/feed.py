@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripgraph.config import BYTES_PER_MIB, MIN_FILE_BYTES, PROVIDERS
+from tripgraph.folders import file_system
 
 LISTING_SCHEMA = T.StructType(
     [
@@ -26,21 +27,18 @@ LISTING_SCHEMA = T.StructType(
 )
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List one folder, not recursively, through the Hadoop file system.
+def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """List a folder, with ``recursive`` also the folders below it, through the Hadoop file system.
 
     Unlike Spark's file sources this keeps every entry, hidden and empty ones
     included, so the admission rules below see what actually landed. Listing
-    one folder is a metadata call made by the Spark driver.
+    is a metadata call made by the Spark driver.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(hadoop_conf)
+    fs, path = file_system(spark, folder)
+    entries = fs.listFiles(path, recursive)
     rows = []
-    for status in fs.listStatus(path):
-        if status.isDirectory():
-            continue
+    while entries.hasNext():
+        status = entries.next()
         rows.append(
             (
                 status.getPath().toString(),
