@@ -13,6 +13,7 @@ Run one from the command line with ``python -m tripgraph <job> <data_dir>``.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 import zlib
@@ -25,8 +26,11 @@ from tripgraph.functions.timeaxis import hour_of_week as hour_of_week_expr
 from tripgraph.functions.timeaxis import monday_weekday as weekday_expr
 from tripgraph.operators import batching, cleaning, graph, vectors
 from tripgraph.operators.bands import assign_bands as assign_bands_op
+from tripgraph.operators.bands import band_fit_by_count as band_fit_op
 from tripgraph.operators.bands import band_summary as band_summary_op
 from tripgraph.operators.bands import band_table, pickup_minute_histogram as histogram_op
+from tripgraph.operators.medians import grouped_medians
+from tripgraph.plans import demand
 from tripgraph.plans import zone_ranks as zr
 from tripgraph.plans.ingest import FeedIngest, RankRefresher, folder_ingest, run_with_refresh
 from tripgraph.session import new_work_path, output_path
@@ -311,6 +315,44 @@ def filter_band(spark: SparkSession, data_dir: str, cluster: int = 3) -> DataFra
     return assign_bands_op(trips, model).where(F.col("cluster") == F.lit(cluster))
 
 
+def band_fit_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the week splits into 1 to 12 bands: the least possible cost and a split that reaches it."""
+    return band_fit_op(histogram_op(_clean(spark, data_dir)))
+
+
+# ------------------------------------------------------- demand and flows
+
+
+def _banded(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips = _clean(spark, data_dir)
+    return assign_bands_op(trips, zr.fit_bands(trips)[0])
+
+
+def zone_demand_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of zones with pickups at similar times of the week: id, pickups, zone_group."""
+    return demand.zone_demand_groups(demand.pickup_shares(_banded(spark, data_dir), NUM_BANDS))
+
+
+def borough_flows_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, total fare and exact median fare between boroughs in each band; unknown boroughs are null."""
+    flows = demand.borough_trips(_banded(spark, data_dir), read_zones(spark, data_dir))
+    return grouped_medians(flows, ["cluster", "pickup_borough", "dropoff_borough"], "base_passenger_fare").toDF(
+        "cluster", "pickup_borough", "dropoff_borough", "trips", "total_fare", "median_fare"
+    )
+
+
+def zone_vehicle_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where vehicles pile up or run short: arrivals, departures and their running balance per zone and hour."""
+    return demand.vehicle_balance(_clean(spark, data_dir), zr.declared_zone_ids(read_zones(spark, data_dir)))
+
+
+def pickup_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected and actual pickups per zone and hour in the week from 25 July 2024."""
+    return demand.pickup_forecast(
+        _clean(spark, data_dir), zr.declared_zone_ids(read_zones(spark, data_dir)), dt.date(2024, 7, 25)
+    )
+
+
 # ------------------------------------------------------------------ graphs
 
 

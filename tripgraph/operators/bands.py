@@ -24,6 +24,7 @@ minute ranges; clusters are numbered in ascending centre order.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -252,3 +253,63 @@ def band_summary(bands: DataFrame) -> DataFrame:
         hour_from_minute("last_minute").alias("max_pickup_hour_of_week"),
         hour_from_minute("first_minute").alias("min_pickup_hour_of_week"),
     )
+
+
+def _spread(minutes: np.ndarray, counts: np.ndarray) -> Fraction:
+    """Sum of squared distances in hours to the mean, exact."""
+    m, n = minutes.astype(object), counts.astype(object)
+    total = int(n.sum())
+    return Fraction(int((n * m * m).sum()) * total - int((n * m).sum()) ** 2, total * 3600)
+
+
+def best_splits(minutes: np.ndarray, counts: np.ndarray, max_k: int) -> list[tuple[float, list[int]]]:
+    """For 1 to ``max_k`` bands: the least possible cost and the first minute of each band that reaches it.
+
+    ``minutes`` are distinct and ascending. In one dimension the best bands are
+    intervals, so the best split into k bands is the best split of some first
+    part into k - 1 bands and one band more.
+    """
+    n = len(minutes)
+    # Around the middle of the week sums stay small, which keeps their differences precise.
+    m, w = minutes.astype(np.float64) - MINUTES_PER_WEEK / 2, counts.astype(np.float64)
+    weight, first, second = (np.concatenate([[0.0], np.cumsum(x)]) for x in (w, w * m, w * m * m))
+
+    def band(start: np.ndarray | int, end: int) -> np.ndarray:
+        """Cost of one band over the points from each ``start`` up to ``end``."""
+        return second[end] - second[start] - (first[end] - first[start]) ** 2 / (weight[end] - weight[start])
+
+    cost = np.array([0.0, *(band(0, end) for end in range(1, n + 1))])
+    starts: list[np.ndarray] = []
+    found = []
+    for k in range(1, max_k + 1):
+        if 1 < k <= n:
+            last, best = np.zeros(n + 1, np.int64), np.full(n + 1, np.inf)
+            for end in range(k, n + 1):
+                tries = cost[k - 1 : end] + band(np.arange(k - 1, end), end)
+                last[end] = k - 1 + int(np.argmin(tries))
+                best[end] = tries[last[end] - k + 1]
+            cost = best
+            starts.append(last)
+        bounds = [n]
+        for last in reversed(starts):
+            bounds.append(int(last[bounds[-1]]))
+        bounds = [0, *sorted(set(bounds) - {0})]
+        exact = sum((_spread(minutes[a:b], counts[a:b]) for a, b in zip(bounds, bounds[1:])), Fraction(0))
+        found.append((float(exact), [int(minutes[a]) for a in bounds[:-1]]))
+    return found
+
+
+def band_fit_by_count(histogram: DataFrame, max_k: int = 12) -> DataFrame:
+    """How well the best possible split into 1 to ``max_k`` bands fits: ``k, cost, first_minutes``.
+
+    ``cost`` is the sum of squared distances in hours of all pickups to their
+    band's centre. The histogram has at most 10,080 rows whatever the number of
+    trips, so the search runs on the Spark driver.
+    """
+    rows = sorted(tuple(r) for r in histogram.select("minute_of_week", "trips").collect())
+    minutes, counts = (np.array([r[i] for r in rows], dtype=np.int64) for i in (0, 1))
+    fits = best_splits(minutes, counts, max_k) if rows else []
+    return histogram.sparkSession.createDataFrame(
+        [(k, cost, first) for k, (cost, first) in enumerate(fits, start=1)],
+        "k int, cost double, first_minutes array<int>",
+    )
