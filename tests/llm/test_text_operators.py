@@ -133,6 +133,15 @@ def test_personal_data_spans(spark):
     assert personal.find_personal_data(docs(spark, [(1, None)])).first().learnt == []
 
 
+def test_unseen_identifiers_are_found_by_learnt_words(spark):
+    texts = [f"Please write to user{i}@example.com soon, or order {10**7 + i} today." for i in range(60)]
+    long = "A-" + "7" * 60
+    texts += ["You may write to 12345678 now.", f"Just WRITE, to {long}", "They order 87654321 today.", "write to nobody"]
+    found = personal.find_personal_data(docs(spark, enumerate(texts))).where("size(learnt) > 0").collect()
+    cut = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.learnt] for r in found}
+    assert cut == {60: ["12345678"], 61: [long]}
+
+
 def test_held_out_accuracy(spark, sf001):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")

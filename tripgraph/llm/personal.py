@@ -25,8 +25,8 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-# An identifier of unknown format: a token of at least six digits, with marks and letters between.
-CANDIDATE = r"(?<!\S)(?=(?:[^\s0-9]{0,8}[0-9]){6})\S{6,40}(?!\S)"
+# An identifier of unknown format: a token that holds at least six digits.
+CANDIDATE = r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){6})\S++"
 CONTEXT = 40
 
 
@@ -70,22 +70,30 @@ def find_personal_data(
         documents.select(
             "doc_id",
             F.xxhash64("text").alias("version"),
-            *[find_spans(text, pattern, keep).alias(kind) for kind, (pattern, keep) in KINDS.items()],
+            *[find_spans(text, pattern, keep, CONTEXT).alias(kind) for kind, (pattern, keep) in KINDS.items()],
             find_spans(text, CANDIDATE, lambda m: F.lit(True), CONTEXT).alias("tokens"),
         ),
         "personal",
     )
     seeds = F.concat(*KINDS)
-    occurrences = found.where(F.size("tokens") > 0).select(
-        "doc_id", "version", seeds.alias("seeds"), F.explode("tokens").alias("t")
-    ).select(
+
+    def unseen(token: Column) -> Column:
+        return ~F.exists(seeds, lambda s: (s["start"] < token["end"]) & (s["end"] > token["start"]))
+
+    def marked(spans: Column, seed: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(s.alias("t"), F.lit(seed).alias("seed")))
+
+    both = F.concat(marked(seeds, True), marked(F.filter("tokens", unseen), False))
+    occurrences = found.select("doc_id", "version", F.inline(both)).select(
         "doc_id",
         "version",
         F.struct("t.start", "t.end").alias("span"),
         F.xxhash64("t.match").alias("instance"),
-        # The pattern: the last two words before the token, without case and marks.
-        F.regexp_extract(F.lower("t.before"), r"(\p{L}+\P{L}+\p{L}+)\P{L}*$", 1).alias("pattern"),
-        F.exists("seeds", lambda s: (s["start"] < F.col("t.end")) & (s["end"] > F.col("t.start"))).alias("seed"),
+        # The pattern: the last two words before it, without case and marks.
+        F.regexp_replace(
+            F.regexp_extract(F.lower("t.before"), r"(\p{L}+\P{L}+\p{L}+)\P{L}*$", 1), r"\P{L}+", " "
+        ).alias("pattern"),
+        "seed",
     ).where("pattern != ''")
     graph = stored(
         occurrences.groupBy("pattern", "instance").agg(F.max(F.col("seed").cast("double")).alias("seed")), "patterns"
