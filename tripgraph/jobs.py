@@ -29,6 +29,7 @@ from tripgraph.operators.bands import assign_bands as assign_bands_op
 from tripgraph.operators.bands import band_fit_by_count as band_fit_op
 from tripgraph.operators.bands import band_summary as band_summary_op
 from tripgraph.operators.bands import band_table, pickup_minute_histogram as histogram_op
+from tripgraph.operators.communities import communities
 from tripgraph.operators.medians import grouped_medians
 from tripgraph.plans import demand
 from tripgraph.plans import zone_ranks as zr
@@ -341,6 +342,14 @@ def borough_flows_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zone_communities_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones that mostly exchange trips among themselves in each band: cluster, id, community."""
+    trips = _banded(spark, data_dir).select(
+        "cluster", F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst")
+    )
+    return communities(trips, ["cluster"])
+
+
 def zone_vehicle_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where vehicles pile up or run short: arrivals, departures and their running balance per zone and hour."""
     return demand.vehicle_balance(_clean(spark, data_dir), zr.declared_zone_ids(read_zones(spark, data_dir)))
