@@ -6,8 +6,11 @@ piece that ends there, and each relaxes the best score of that position
 (Viterbi). The path with the highest sum of piece scores wins; among equals the
 one whose last piece is longest.
 
-A byte-pair model's scores are ranks of merges, whose sum means nothing. Its
-texts are encoded by SentencePiece's own merges in that order.
+A byte-pair model's scores are ranks of merges, whose sum means nothing. There
+the same pass keeps, at each position, the piece that no merge joins with the last
+piece of the best path to its start. Merging gives every beginning of a text just
+one last piece, so the path is the one that merges in rank order leave. Whether
+two pieces stay apart is looked up once per pair.
 """
 
 from __future__ import annotations
@@ -17,7 +20,6 @@ import os
 import re
 from collections.abc import Iterator
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -29,6 +31,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # Encoded stretches that a task remembers before it starts afresh: about 120 MB.
 REMEMBERED = 500_000
 
+# Places for pairs of pieces that a task remembers: 38 MB.
+PAIRS = 1 << 22
+
 # Values of a model's type.
 UNIGRAM, BPE = 1, 2
 
@@ -86,13 +91,12 @@ class Pieces:
         self.scores[size] = min(self.scores[i] for i in names) - 10
         if model_type(model) == BPE:
             self.merges = sentencepiece.SentencePieceProcessor(model_proto=model + _AS_GIVEN)
-            self._paths = self._merged
         else:
-            self.automaton = ahocorasick.Automaton()
-            for i, name in names.items():
-                self.automaton.add_word(name, i)
-            self.automaton.make_automaton()
-            self._paths = self._best_paths
+            self.merges = None
+        self.names = names
+        # Where a pair of pieces belongs by its hash: the pair seen there last, and whether it stays apart.
+        self.pairs, self.apart = np.full(PAIRS, -1), np.zeros(PAIRS, bool)
+        self._build_automaton()
         self.bytes = [names.get(i, "").replace(SPACE, " ").encode() for i in range(size)]
         for b, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([b])
@@ -101,40 +105,88 @@ class Pieces:
         self.stretch = re.compile(r"(?s).+" if joined else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
         self.known: dict[str, bytes] = {}
 
-    def _merged(self, stretches: list[str]) -> list[bytes]:
-        """Ids, as 32-bit integers, that are left of each stretch when no merge applies any more."""
-        return [np.array(ids, np.int32).tobytes() for ids in self.merges.encode(stretches, num_threads=1)]
+    def _build_automaton(self) -> None:
+        """States are all beginnings of pieces; each links to its longest ending that is a state too."""
+        piece_of, states = {name: i for i, name in self.names.items()}, {"": 0}
+        for name in piece_of:
+            for k in range(1, len(name) + 1):
+                states.setdefault(name[:k], len(states))
+        self.link, ending = np.zeros(len(states), np.int64), {"": []}
+        for state in sorted(states, key=len)[1:]:
+            shorter = next(state[k:] for k in range(1, len(state) + 1) if state[k:] in states)
+            self.link[states[state]] = states[shorter]
+            ending[state] = [piece_of[state], *ending[shorter]] if state in piece_of else ending[shorter]
+        # Per state all pieces that end there, longest first, or a character without a piece.
+        outputs = [ending[s] + [self.unknown] * (s[-1:] not in piece_of) for s in states]
+        self.outputs = np.array(list(itertools.chain.from_iterable(outputs)))
+        self.output_counts = np.array([len(o) for o in outputs])
+        self.first_output = np.cumsum(self.output_counts) - self.output_counts
+        moves = np.array([(states[s[:-1]] << 21 | ord(s[-1]), i) for s, i in states.items() if s] + [(1 << 62, 0)])
+        self.moves, self.targets = moves[np.argsort(moves[:, 0])].T.copy()
+
+    def _next_states(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Where each state goes with its next character, over links where it has no such move."""
+        states, new, todo = states.copy(), np.zeros_like(states), np.arange(len(states))
+        while len(todo):
+            move = states[todo] << 21 | codes[todo]
+            at = np.searchsorted(self.moves, move)
+            found = self.moves[at] == move
+            new[todo[found]] = self.targets[at[found]]
+            todo = todo[~found & (states[todo] > 0)]
+            states[todo] = self.link[states[todo]]
+        return new
+
+    def _stay_apart(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Whether merges leave each piece of ``ids`` whole and apart from the one before it.
+
+        Nothing merges with an unknown character, so a piece after one stands as at the start.
+        """
+        base = self.unknown + 1
+        pairs = before * base + ids
+        slots = pairs * 2654435761 % PAIRS
+        apart, new = self.apart[slots], np.flatnonzero(self.pairs[slots] != pairs)
+        if len(new):
+            asked, place = np.unique(pairs[new], return_inverse=True)
+            both = [[i for i in divmod(p, base) if i != self.unknown] for p in asked.tolist()]
+            left = self.merges.encode(["".join(map(self.names.__getitem__, ids)) for ids in both], num_threads=1)
+            answers = np.array([a == b for a, b in zip(left, both)]) | (asked % base == self.unknown)
+            apart[new] = answers[place]
+            at = asked * 2654435761 % PAIRS
+            # Of pairs that belong in one place, the last one stays.
+            self.pairs[at] = asked
+            last = self.pairs[at] == asked
+            self.apart[at[last]] = answers[last]
+        return apart
 
     def _best_paths(self, stretches: list[str]) -> list[bytes]:
-        """Ids, as 32-bit integers, of the best path through each stretch."""
-        text = "\0".join(stretches) + "\0"
+        """Ids, as 32-bit integers, of the best path through each stretch.
+
+        The automaton takes one character of every stretch at a time.
+        """
         sizes = np.array([len(s) for s in stretches])
+        codes = np.frombuffer("".join(stretches).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        # Longest first, so that those not yet at their end are always the first ones.
+        order = np.argsort(-sizes, kind="stable")
+        characters = (np.cumsum(sizes) - sizes)[order]
+        # Each stretch has one place more than characters.
         first = np.cumsum(sizes + 1) - sizes - 1
-        matches = np.fromiter(itertools.chain.from_iterable(self.automaton.iter(text)), np.int64).reshape(-1, 2)
-        single = np.zeros(len(text), bool)
-        single[matches[self.lengths[matches[:, 1]] == 1, 0]] = True
-        bare = np.flatnonzero(~single)
-        places = np.concatenate([bare, matches[:, 0]]) + 1
-        ids = np.concatenate([np.full(len(bare), self.unknown), matches[:, 1]])
-        steps = places - np.repeat(first, sizes + 1)[places - 1]
-        # By distance from the start of the stretch, then place, then length, longest first.
-        longest = self.lengths.max()
-        order = np.argsort((steps * (len(text) + 1) + places) * (longest + 1) + longest - self.lengths[ids])
-        places, ids, steps = places[order], ids[order], steps[order]
-        starts = places - self.lengths[ids]
-        scores = self.scores[ids]
-        best = np.zeros(len(text) + 1)
-        chosen = np.full(len(text) + 1, self.unknown)
-        cuts = np.searchsorted(steps, np.arange(1, sizes.max(initial=0) + 2))
-        for lo, hi in zip(cuts[:-1], cuts[1:]):
-            total = best[starts[lo:hi]] + scores[lo:hi]
-            at = places[lo:hi]
-            new = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-            top = np.maximum.reduceat(total, new)
-            winners = np.flatnonzero(total == np.repeat(top, np.diff(np.append(new, len(at)))))[::-1]
-            best[at[new]] = top
+        best, chosen = np.zeros(len(codes) + len(sizes)), np.full(len(codes) + len(sizes), self.unknown)
+        states = np.zeros(len(sizes), np.int64)
+        for t, n in enumerate(np.searchsorted(-sizes[order], -np.arange(1, sizes.max(initial=0) + 1), side="right")):
+            states = self._next_states(states[:n], codes[characters[:n] + t])
+            places, counts = first[order[:n]] + t + 1, self.output_counts[states]
+            begin = np.cumsum(counts) - counts
+            ids = self.outputs[np.arange(counts.sum()) + np.repeat(self.first_output[states] - begin, counts)]
+            starts = np.repeat(places, counts) - self.lengths[ids]
+            if self.merges is not None:
+                total = np.where(self._stay_apart(chosen[starts], ids), best[starts], -np.inf)
+            else:
+                total = best[starts] + self.scores[ids]
+            top = np.maximum.reduceat(total, begin)
             # Written from the shortest to the longest winner, so that the longest stays.
-            chosen[at[winners]] = ids[lo:hi][winners]
+            winners = np.flatnonzero(total == np.repeat(top, counts))[::-1]
+            best[places] = top
+            chosen[np.repeat(places, counts)[winners]] = ids[winners]
         back, live, trail = first + sizes, np.arange(len(sizes)), []
         while len(live):
             piece = chosen[back[live]]
@@ -150,7 +202,7 @@ class Pieces:
             lo, hi = cuts[i], cuts[i + 1]
             spelled = []
             for p, e in zip(piece[lo:hi].tolist(), end[order][lo:hi].tolist()):
-                spelled += [p] if p != self.unknown else [self.byte_ids[b] for b in text[e - 1].encode()]
+                spelled += [p] if p != self.unknown else [self.byte_ids[b] for b in stretches[i][e - first[i] - 1].encode()]
             paths[i] = np.array(spelled, np.int32).tobytes()
         return paths
 
@@ -171,7 +223,7 @@ class Pieces:
             self.known.clear()
         new = list(set(itertools.chain.from_iterable(cut)) - self.known.keys() - {_MARK})
         for i in range(0, len(new), 20_000):
-            self.known.update(zip(new[i : i + 20_000], self._paths(new[i : i + 20_000])))
+            self.known.update(zip(new[i : i + 20_000], self._best_paths(new[i : i + 20_000])))
         self.known[_MARK] = np.array([self.byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
         return [b"".join(map(self.known.__getitem__, stretches)) for stretches in cut]
 
