@@ -41,8 +41,12 @@ def _sorted_steps(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(-lengths[order], -np.arange(1, lengths.max(initial=0) + 1), side="right")
 
 
-def marginals(emission: np.ndarray, lengths: np.ndarray, transition: np.ndarray) -> np.ndarray:
-    """Probability of the toxic tag for every word of sequences laid end to end.
+def marginals(
+    emission: np.ndarray, lengths: np.ndarray, transition: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per word of sequences laid end to end, how likely it is toxic and tagged like the word before.
+
+    The second has no meaning for the first word of a sequence.
 
     ``emission`` holds log odds and ``transition`` log weights from tag to tag.
     Forward and backward odds are carried along all sequences at once.
@@ -62,7 +66,10 @@ def marginals(emission: np.ndarray, lengths: np.ndarray, transition: np.ndarray)
         x = odds[at + 1] * behind[at + 1]
         behind[at] = (w[1, 0] + w[1, 1] * x) / (w[0, 0] + w[0, 1] * x)
     both = ahead * behind
-    return both / (1 + both)
+    # Weights of both tags of a word (its own and all that follows) with both tags of the word before.
+    x, a = odds * behind, np.roll(ahead, 1)
+    same, other = w[0, 0] + a * w[1, 1] * x, a * w[1, 0] + w[0, 1] * x
+    return both / (1 + both), same / (same + other)
 
 
 @dataclass(frozen=True)
@@ -75,7 +82,7 @@ class ToxicityModel:
 
     def tag(self, found: list[np.ndarray]) -> np.ndarray:
         emission = self.weights[np.concatenate(found)].sum(axis=1) + self.bias
-        return marginals(emission.astype(float), np.array([len(f) for f in found]), self.transition)
+        return marginals(emission.astype(float), np.array([len(f) for f in found]), self.transition)[0]
 
     def document(self, tags: np.ndarray) -> float:
         """Probability that a text with these word probabilities is toxic."""
@@ -134,16 +141,15 @@ def fit(found: list[np.ndarray], toxic: np.ndarray, rounds: int = 40, rate: floa
     bias, stay = -3.0, 0.0
     for _ in range(rounds):
         transition = np.array([[stay, 0.0], [0.0, stay]])
-        p = marginals(w[words].sum(axis=1) + bias, lengths, transition)
+        p, agree = marginals(w[words].sum(axis=1) + bias, lengths, transition)
         miss = tags - p
         slope = np.bincount(words.ravel(), np.repeat(miss, words.shape[1]), BUCKETS) - 1e-3 * w
         seen += slope**2
         w += rate * slope / np.sqrt(seen)
         bias += rate * miss.mean()
-        # Neighbours' tags agree as often as the model expects from independent marginals.
+        # Neighbours' tags should agree as often as the model expects.
         same = tags[inner] * tags[inner - 1] + (1 - tags[inner]) * (1 - tags[inner - 1])
-        expected = p[inner] * p[inner - 1] + (1 - p[inner]) * (1 - p[inner - 1])
-        stay += rate * float((same - expected).mean())
+        stay += rate * float((same - agree[inner]).mean())
     model = ToxicityModel(w.astype(np.float32), bias, np.array([[stay, 0.0], [0.0, stay]]))
     tagged = np.split(model.tag(found), np.cumsum([len(f) for f in found])[:-1])
     evidence = np.array([_evidence(t) for t in tagged])
