@@ -1,6 +1,7 @@
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import SparkSession
 
 from tripgraph.operators import pagerank as pagerank_module
 from tripgraph.operators.pagerank import PageRankConvergenceError, VectorError, pagerank
@@ -64,6 +65,11 @@ def test_errors(spark, graph):
     partial = spark.createDataFrame([(1, 1.0), (2, 1.0), (3, 1.0), (4, 1.0)], "id long, value double")
     with pytest.raises(VectorError, match=r"\b5\b"):
         pagerank(v, e, personalization=partial)
+    single = spark.createDataFrame([(1, 1.0)], "id long, value double")
+    many = spark.createDataFrame([("a", i) for i in range(1, 41)], "g string, id long")
+    with pytest.raises(VectorError, match=r"39 missing: 2 in .*, \.\.\.") as caught:
+        pagerank(many, e.selectExpr("'a' AS g", "src", "dst"), ["g"], personalization=single)
+    assert sorted(caught.value.missing.collect()) == [("a", i) for i in range(2, 41)]
     with pytest.raises(VectorError, match="dangling"):
         pagerank(v, e, dangling=partial)
     with pytest.raises(VectorError, match="negative"):
@@ -103,6 +109,19 @@ def test_scaling_weights_changes_nothing(spark, graph, factor):
     assert scaled == pytest.approx(base, abs=1e-12)
 
 
+def test_settings_of_the_callers_session_stay(spark, graph, monkeypatch):
+    names = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")
+    before = {name: spark.conf.get(name) for name in names}
+    during = []
+    cut = pagerank_module.cut_lineage
+    monkeypatch.setattr(
+        pagerank_module, "cut_lineage", lambda df: during.append({n: spark.conf.get(n) for n in names}) or cut(df)
+    )
+    result = pagerank(*graph)
+    assert during and all(seen == before for seen in during)
+    assert result.ranks.sparkSession is spark and SparkSession.getActiveSession().conf.get(names[0]) == before[names[0]]
+
+
 def test_figures_of_many_graphs_are_grouped(spark, graph, monkeypatch):
     monkeypatch.setattr(pagerank_module, "MAX_OBSERVED_GRAPHS", 0)
     result = pagerank(*graph)

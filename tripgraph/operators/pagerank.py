@@ -18,6 +18,8 @@ Execution plan
   step joins the two partition by partition (no shuffle), sums
   contributions per destination (one shuffle of at most one row per
   destination per task) and joins the sums back to the co-partitioned state.
+* The loop runs in a session of its own, whose settings suit it; tables pass
+  between the two sessions through the shared work folder.
 * The per-graph L1 change and dangling mass ride along as observed metrics
   of the step's checkpoint job, so a step is one Spark job; only a few
   numbers per still-active graph reach the Spark driver.
@@ -31,9 +33,8 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,11 +43,12 @@ from pyspark.sql import types as T
 
 from tripgraph.config import PAGERANK_ALPHA, PAGERANK_MAX_ITER, PAGERANK_TOL
 from tripgraph.operators.graph import symmetrize_edges
-from tripgraph.session import cut_lineage
+from tripgraph.session import cut_lineage, stored
 
 GID = "_gid"
 VERTICES_PER_PARTITION = 20_000
 EDGES_PER_PARTITION = 100_000
+NAMED_VERTICES = 20  # missing vertices that an error message names
 MAX_OBSERVED_GRAPHS = 64  # above this, per-graph figures come from a grouped collect
 
 
@@ -59,7 +61,15 @@ class PageRankConvergenceError(RuntimeError):
 
 
 class VectorError(ValueError):
-    """A start, teleport or dangling vector is unusable for some group."""
+    """A start, teleport or dangling vector is unusable for some group.
+
+    The message names the first missing vertices; ``missing`` holds all of
+    them as ``(group..., id)``, or is None if no vertex lacks a value.
+    """
+
+    def __init__(self, message: str, missing: DataFrame | None = None):
+        super().__init__(message)
+        self.missing = missing
 
 
 @dataclass
@@ -188,75 +198,69 @@ def pagerank(
     report: list[tuple[int, int, float, bool]] = []
     last_err: dict[int, float] = {}
 
-    with _co_partitioned_session(spark, parts):
-        # Cache first, then hash-partition the cached columns: the checkpoint
-        # then records a partitioning on exactly its own output columns, so
-        # every step's join reuses it instead of re-shuffling the table.
-        cached = (
-            eg.join(totals, [GID, "src"])
-            .where(F.col("out_w") > 0)
-            .select(GID, "src", "dst", (F.col("w") / F.col("out_w")).alias("prob"))
-            .persist()
+    inner = _co_partitioned_session(spark, parts)
+    shares = (
+        eg.join(totals, [GID, "src"])
+        .where(F.col("out_w") > 0)
+        .select(GID, "src", "dst", (F.col("w") / F.col("out_w")).alias("prob"))
+    )
+    # The transition table and the start state are independent: materialise
+    # them as two concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        trans_job = pool.submit(stored, shares, "transitions", inner)
+        state_job = pool.submit(_kept_with_figures, base, active, None, lambda df: stored(df, "start", inner))
+        trans = cut_lineage(trans_job.result().repartition(parts, GID, "src"))
+        state, figures = state_job.result()
+    state = state.repartition(parts, GID, "id")
+    mass = {g: f[0] for g, f in figures.items()}
+
+    new = state
+    for step in range(1, max_iter + 1):
+        contrib = (
+            state.select(GID, F.col("id").alias("src"), "x")
+            .join(trans, [GID, "src"])
+            .groupBy(GID, "dst")
+            .agg(F.sum(F.col("x") * F.col("prob")).alias("c"))
+            .withColumnRenamed("dst", "id")
         )
-        # The transition table and the start state are independent: materialise
-        # them as two concurrent Spark jobs.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            trans_job = pool.submit(cut_lineage, cached.repartition(parts, GID, "src"))
-            state_job = pool.submit(
-                _checkpoint_with_figures, base.repartition(parts, GID, "id"), active, None
-            )
-            trans = trans_job.result()
-            state, figures = state_job.result()
-        cached.unpersist()
-        mass = {g: f[0] for g, f in figures.items()}
-
-        new = state
-        for step in range(1, max_iter + 1):
-            contrib = (
-                state.select(GID, F.col("id").alias("src"), "x")
-                .join(trans, [GID, "src"])
-                .groupBy(GID, "dst")
-                .agg(F.sum(F.col("x") * F.col("prob")).alias("c"))
-                .withColumnRenamed("dst", "id")
-            )
-            masses = spark.createDataFrame(
-                [(g, float(mass.get(g, 0.0))) for g in active], f"{GID} int, dm double"
+        masses = inner.createDataFrame(
+            [(g, float(mass.get(g, 0.0))) for g in active], f"{GID} int, dm double"
+        )
+        stepped = (
+            state.join(contrib, [GID, "id"], "left")
+            .join(F.broadcast(masses), GID)
+            .select(
+                *state_cols,
+                F.col("x").alias("x_old"),
+                (
+                    F.lit(alpha) * F.coalesce(F.col("c"), F.lit(0.0))
+                    + F.lit(alpha) * F.col("dm") * F.col("d")
+                    + F.lit(1.0 - alpha) * F.col("p")
+                ).alias("x"),
             )
-            stepped = (
-                state.join(contrib, [GID, "id"], "left")
-                .join(F.broadcast(masses), GID)
-                .select(
-                    *state_cols,
-                    F.col("x").alias("x_old"),
-                    (
-                        F.lit(alpha) * F.coalesce(F.col("c"), F.lit(0.0))
-                        + F.lit(alpha) * F.col("dm") * F.col("d")
-                        + F.lit(1.0 - alpha) * F.col("p")
-                    ).alias("x"),
-                )
+        )
+        new, figures = _kept_with_figures(stepped, active, "x_old", cut_lineage)
+        done = []
+        for g, (dm, err) in figures.items():
+            mass[g] = dm
+            last_err[g] = err
+            limit = abs_tol if abs_tol is not None else n_of[g] * tol
+            if err < limit:
+                done.append(g)
+                report.append((g, step, err, True))
+        if done:
+            finished.append(new.where(F.col(GID).isin(done)).select(GID, "id", F.col("x").alias("rank")))
+        active = [g for g in active if g not in set(done)]
+        if not active:
+            break
+        state = new.where(F.col(GID).isin(active)).select(*state_cols, "x")
+    else:
+        for g in active:
+            report.append((g, max_iter, last_err.get(g, float("nan")), False))
+        if on_failure == "report" and max_iter > 0:
+            finished.append(
+                new.where(F.col(GID).isin(active)).select(GID, "id", F.col("x").alias("rank"))
             )
-            new, figures = _checkpoint_with_figures(stepped, active, "x_old")
-            done = []
-            for g, (dm, err) in figures.items():
-                mass[g] = dm
-                last_err[g] = err
-                limit = abs_tol if abs_tol is not None else n_of[g] * tol
-                if err < limit:
-                    done.append(g)
-                    report.append((g, step, err, True))
-            if done:
-                finished.append(new.where(F.col(GID).isin(done)).select(GID, "id", F.col("x").alias("rank")))
-            active = [g for g in active if g not in set(done)]
-            if not active:
-                break
-            state = new.where(F.col(GID).isin(active)).select(*state_cols, "x")
-        else:
-            for g in active:
-                report.append((g, max_iter, last_err.get(g, float("nan")), False))
-            if on_failure == "report" and max_iter > 0:
-                finished.append(
-                    new.where(F.col(GID).isin(active)).select(GID, "id", F.col("x").alias("rank"))
-                )
 
     conv = spark.createDataFrame(
         report, f"{GID} int, steps int, l1_change double, converged boolean"
@@ -271,7 +275,7 @@ def pagerank(
     ranks = finished[0]
     for part in finished[1:]:
         ranks = ranks.unionByName(part)
-    ranks = ranks.join(gmap, GID).select(*group_cols, "id", "rank")
+    ranks = stored(ranks, "ranks", spark).join(gmap, GID).select(*group_cols, "id", "rank")
     return PageRankResult(ranks=ranks, convergence=convergence)
 
 
@@ -281,45 +285,34 @@ def _partitions(vertex_rows: int, edge_rows: int) -> int:
     return max(1, math.ceil(wanted))
 
 
-@contextmanager
-def _co_partitioned_session(spark: SparkSession, parts: int):
-    """Plan the iteration with a fixed partition count and without adaptive re-planning.
+def _co_partitioned_session(spark: SparkSession, parts: int) -> SparkSession:
+    """A session for the iteration: a fixed partition count and no adaptive re-planning.
 
     Adaptive execution hides the partitioning of checkpointed data, which
     would force a re-shuffle of the rank state and the transition table on
-    every step. Previous settings are restored afterwards.
+    every step. The caller's own session, and what else runs in it, keeps its
+    settings.
     """
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(parts),
-        # The co-partitioned join beats re-broadcasting the transition table on
-        # every step; the explicit broadcast of per-graph figures still applies.
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    for k, val in settings.items():
-        spark.conf.set(k, val)
-    try:
-        yield
-    finally:
-        for k, val in previous.items():
-            if val is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, val)
+    inner = spark.newSession()
+    inner.conf.set("spark.sql.adaptive.enabled", "false")
+    inner.conf.set("spark.sql.shuffle.partitions", str(parts))
+    # The co-partitioned join beats re-broadcasting the transition table on
+    # every step; the explicit broadcast of per-graph figures still applies.
+    inner.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return inner
 
 
 _observations = 0
 _observation_lock = threading.Lock()
 
 
-def _checkpoint_with_figures(
-    df: DataFrame, active: list[int], old_col: str | None
+def _kept_with_figures(
+    df: DataFrame, active: list[int], old_col: str | None, keep: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, dict[int, tuple]]:
-    """Checkpoint ``df`` and return per graph (dangling mass[, L1 change from ``old_col``]).
+    """``df`` as materialised by ``keep``, and per graph (dangling mass[, L1 change from ``old_col``]).
 
     For a modest number of graphs the figures are observed metrics of the
-    checkpoint job itself; otherwise one grouped aggregate is collected.
+    materialising job itself; otherwise one grouped aggregate is collected.
     """
     dm = F.when(F.col("is_dangling"), F.col("x")).otherwise(F.lit(0.0))
     err = F.abs(F.col("x") - F.col(old_col)) if old_col else None
@@ -335,14 +328,14 @@ def _checkpoint_with_figures(
             metrics.append(F.sum(F.when(in_g, dm).otherwise(F.lit(0.0))).alias(f"dm_{g}"))
             if err is not None:
                 metrics.append(F.sum(F.when(in_g, err).otherwise(F.lit(0.0))).alias(f"err_{g}"))
-        out = cut_lineage(df.observe(obs, *metrics))
+        out = keep(df.observe(obs, *metrics))
         got = obs.get
         figures = {
             g: (float(got[f"dm_{g}"] or 0.0),) + ((float(got[f"err_{g}"] or 0.0),) if err is not None else ())
             for g in active
         }
         return out, figures
-    out = cut_lineage(df)
+    out = keep(df)
     aggs = [F.sum(dm).alias("dm")] + ([F.sum(err).alias("err")] if err is not None else [])
     figures = {}
     for r in out.groupBy(GID).agg(*aggs).collect():
@@ -391,7 +384,9 @@ def _vector_on_vertices(
     return base.select(GID, "id").join(vec, "id", how)
 
 
-def _check_vector(checked: DataFrame, names: dict[int, dict], kind: str, require_all: bool) -> None:
+def _check_vector(
+    checked: DataFrame, group_cols: list[str], gmap: DataFrame, names: dict[int, dict], kind: str, require_all: bool
+) -> None:
     stats = (
         checked.groupBy(GID)
         .agg(
@@ -402,19 +397,16 @@ def _check_vector(checked: DataFrame, names: dict[int, dict], kind: str, require
         .collect()
     )
     problems = []
-    if require_all and any(r["missing"] for r in stats):
-        unvalued = (
-            checked.where(F.col("value").isNull())
-            .select(GID, "id")
-            .orderBy(GID, "id")
-            .collect()
-        )
+    unvalued = None
+    lacking = sum(r["missing"] for r in stats) if require_all else 0
+    if lacking:
+        unvalued = checked.where(F.col("value").isNull()).select(GID, "id")
         listed = ", ".join(
-            f"{r['id']} in {names[int(r[GID])]}" if names[int(r[GID])] else str(r["id"]) for r in unvalued
-        )
-        problems.append(
-            f"{kind} vector must have a value for every vertex; {len(unvalued)} missing: {listed}"
+            f"{r['id']} in {names[int(r[GID])]}" if names[int(r[GID])] else str(r["id"])
+            for r in unvalued.orderBy(GID, "id").limit(NAMED_VERTICES).collect()
         )
+        more = ", ..." if lacking > NAMED_VERTICES else ""
+        problems.append(f"{kind} vector must have a value for every vertex; {lacking} missing: {listed}{more}")
     for r in stats:
         where = f" in {names[int(r[GID])]}" if names[int(r[GID])] else ""
         if r["negative"]:
@@ -422,7 +414,7 @@ def _check_vector(checked: DataFrame, names: dict[int, dict], kind: str, require
         elif not (r["total"] and r["total"] > 0):
             problems.append(f"{kind} vector sums to zero{where}")
     if problems:
-        raise VectorError("; ".join(problems))
+        raise VectorError("; ".join(problems), unvalued and unvalued.join(gmap, GID).select(*group_cols, "id"))
 
 
 def _scaled_required(
@@ -430,7 +422,7 @@ def _scaled_required(
     names: dict[int, dict], kind: str,
 ) -> DataFrame:
     checked = _vector_on_vertices(base, vector, group_cols, gmap, "left")
-    _check_vector(checked, names, kind, require_all=True)
+    _check_vector(checked, group_cols, gmap, names, kind, require_all=True)
     return _scale(checked)
 
 
@@ -438,7 +430,7 @@ def _scaled_start(
     base: DataFrame, start: DataFrame, group_cols: list[str], gmap: DataFrame, names: dict[int, dict]
 ) -> DataFrame:
     checked = _vector_on_vertices(base, start, group_cols, gmap, "left")
-    _check_vector(checked, names, "start", require_all=False)
+    _check_vector(checked, group_cols, gmap, names, "start", require_all=False)
     filled = checked.withColumn("value", F.coalesce(F.col("value"), F.lit(0.0)))
     return _scale(filled).withColumnRenamed("value", "x")
 

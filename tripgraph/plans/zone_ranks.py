@@ -178,7 +178,10 @@ def whole_history_graph(trips: DataFrame, zones: DataFrame) -> tuple[DataFrame,
 
 def whole_history_pagerank(trips: DataFrame, zones: DataFrame, **options) -> PageRankResult:
     vertices, edges = whole_history_graph(trips, zones)
-    return pagerank(vertices, edges, [], **options)
+    try:
+        return pagerank(vertices, edges, [], **options)
+    finally:
+        edges.unpersist()
 
 
 def pagerank_by_weekday(trips: DataFrame, zones: DataFrame, **options) -> PageRankResult:
@@ -188,7 +191,10 @@ def pagerank_by_weekday(trips: DataFrame, zones: DataFrame, **options) -> PageRa
     )
     edges = od_edge_counts(daily, ["weekday"]).persist()
     vertices = vertex_union(declared_zone_ids(zones), edges, ["weekday"])
-    return pagerank(vertices, edges, ["weekday"], **options)
+    try:
+        return pagerank(vertices, edges, ["weekday"], **options)
+    finally:
+        edges.unpersist()
 
 
 def top_zones(ranks: DataFrame, n: int = 10, group_col: str = BAND) -> DataFrame:

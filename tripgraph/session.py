@@ -75,3 +75,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+    """``df`` written to the shared work folder and read back, by another session if ``reader`` is given.
+
+    Like a reliable checkpoint this cuts the lineage and survives lost executors.
+    """
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
