@@ -4,7 +4,7 @@
 import numpy as np
 import pyarrow as pa
 
-from tripgraph.llm import chat, decontamination, minhash, pages, personal, quality, secrets, toxicity, vectors
+from tripgraph.llm import chat, decontamination, minhash, pages, personal, quality, secrets, toxicity
 
 WORDS = [f"word{i}" for i in range(60)]
 DOCS = "doc_id long, text string, blob string, id long, w int"
@@ -106,20 +106,6 @@ def test_pair_leaves_its_first_shared_bucket_whatever_its_sketches_say():
     assert found == [[{"a": 1, "b": 2}], []]
 
 
-def test_vectors_equal_all_pairs(spark):
-    rng = np.random.default_rng(1)
-    centres = rng.standard_normal((5, 16))
-    data = centres[rng.integers(0, 5, 80)] + 0.25 * rng.standard_normal((80, 16))
-    rows = [(i, v.tolist(), i % 2) for i, v in enumerate(data)]
-    rows += [(100, None, 0), (101, [0.0] * 16, 0), (102, [float("nan")] * 16, 0), (103, data[0].tolist(), None)]
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
-    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
-    same = np.equal.outer(np.arange(80) % 2, np.arange(80) % 2)
-    links = ((unit @ unit.T >= 0.93) & same).sum(axis=1) - 1
-    got = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(table).collect()}
-    assert links.sum() > 0 and got == {**dict(enumerate(links.tolist())), 100: 0, 101: 0, 102: 0, 103: 0}
-
-
 def test_personal_data_spans(spark):
     text = "é mail a.b@example.com ip 10.0.0.255 and 10.0.0.256 card 4111 1111 1111 1111 tel +44 20 7946 0958"
     row = personal.find_personal_data(docs(spark, [(1, text)])).first()

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgraph.session import new_work_path
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back: cut lineage that survives lost executors."""
-    path = new_work_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from tripgraph.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
