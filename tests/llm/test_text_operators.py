@@ -149,11 +149,22 @@ def test_blocks_outside_the_head_are_kept():
     assert found("<html><head><title>Use of <p> tags</title></head><body>A</body></html>") == ["A"]
 
 
+def test_inline_adverts_are_blocks_of_their_own():
+    def found(page):
+        return [(text, "ad" in path) for path, text, _ in pages.blocks(page)]
+
+    advert = '<span class="ad">Buy <span>it</span> now</span>'
+    assert found(f"<p>One {advert} two.<p>Three") == [("Buy it now", True), ("One two.", False), ("Three", False)]
+    assert found('<p>One <a class="ad" href=x>Buy<p>Two') == [("Buy", True), ("One", False), ("Two", False)]
+    assert found('<p>One <b id="ad">Buy') == [("Buy", True), ("One", False)]
+    assert found('<p>One <b class="added">more</b>') == [("One more", False)]
+
+
 def test_main_text_of_made_up_page(spark, sf0001):
     model = pages.train(spark.read.parquet(f"{sf0001}/pages.parquet"))
     page = (
         "<body><nav><ul><li>Home</ul></nav><article><h1>A &amp; B</h1><p>First  text of\nthe article.<br>More of it."
-        "<p>Second paragraph of the article.</article><footer>Imprint</footer>"
+        "<p>Second paragraph <span class=ad>Buy it now</span>of the article.</article><footer>Imprint</footer>"
     )
     table = spark.createDataFrame([(1, "u", page), (2, "u", None)], "page_id long, url string, html string")
     got = {r.page_id: r.text for r in pages.main_text(table, model).collect()}

@@ -29,6 +29,8 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements inside running text; all others end a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+# Names of inline elements whose text is no part of the sentence around them.
+ADVERT = frozenset("ad ads advert advertisement sponsored promo".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that the next one of their kind closes.
 IMPLIED = frozenset("p li dt dd tr td th option".split())
@@ -39,9 +41,25 @@ PATH, WORDS, HIDDEN = 48, 16, 16
 WIDTH = PATH + WORDS + 3
 
 
+def _named(attributes: str) -> list[str]:
+    """The words of an element's classes, id and role."""
+    return re.findall("[a-z]+", " ".join(filter(None, (v for x in NAMES.findall(attributes) for v in x))).lower())
+
+
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
-    """(tag path, text, share of linked characters) of every leaf block of the body, in page order."""
+    """(tag path, text, share of linked characters) of every leaf block of the body, in page order.
+
+    An advert in an inline element is a block of its own, which comes before the one around it.
+    """
     found, stack, text, linked, links = [], [], [], 0, 0
+    # The names of an open inline advert, how many elements of its kind are open, and the text before it.
+    advert, depth, before = (), 0, ([], 0)
+
+    def close_advert() -> None:
+        nonlocal advert, linked
+        close_block()
+        advert = ()
+        text[:], linked = before
 
     def close_block() -> None:
         nonlocal linked
@@ -51,7 +69,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
                 # Text of its own ends a head, too.
                 stack.pop()
             if not (stack and stack[-1][0] == "title" or any(name == "head" for name, _ in stack)):
-                path = tuple(name for _, names in stack for name in names)
+                path = (*(name for _, names in stack for name in names), *advert)
                 found.append((path, joined, min(1.0, linked / len(joined))))
         text.clear()
         linked = 0
@@ -66,26 +84,37 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         if not name:
             continue
         if name in INLINE:
+            if advert and name == advert[0]:
+                depth += -1 if m[2] else 1
+                if not depth:
+                    close_advert()
+            elif not advert and m[4] and name not in VOID and not ADVERT.isdisjoint(words := _named(m[4])):
+                advert, depth, before = (name, *words), 1, (text[:], linked)
+                text.clear()
+                linked = 0
             links = max(0, links + (-1 if m[2] else 1)) if name == "a" else links
             text.append("\n" if name == "br" else "")
             continue
+        if advert:
+            close_advert()
         close_block()
         links = 0
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
+            level = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+            if level is not None:
+                del stack[level:]
             continue
         if name == "body" or stack and stack[-1][0] == "head" and name not in HEAD:
             # The end tag of a head may be left out.
-            depth = next((i for i, (open_name, _) in enumerate(stack) if open_name == "head"), len(stack))
-            del stack[depth:]
+            level = next((i for i, (open_name, _) in enumerate(stack) if open_name == "head"), len(stack))
+            del stack[level:]
         if name not in VOID:
             if stack and name in IMPLIED and stack[-1][0] == name:
                 stack.pop()
-            words = re.findall("[a-z]+", " ".join(filter(None, (v for x in NAMES.findall(m[4]) for v in x))).lower())
-            stack.append((name, (name, *words)))
+            stack.append((name, (name, *_named(m[4]))))
     text.append(page[at:])
+    if advert:
+        close_advert()
     close_block()
     return found
 
