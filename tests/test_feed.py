@@ -4,6 +4,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tripgraph.operators.batching import batch_plan, budget_bytes, byte_bounded_batch
+from tripgraph.sources import feed
 from tripgraph.sources.feed import (
     admitted,
     folder_entries,
@@ -133,3 +134,21 @@ def test_list_folder_keeps_every_entry(spark, tmp_path):
     (tmp_path / "sub").mkdir()
     got = {r["path"].rsplit("/", 1)[-1]: r["length"] for r in list_folder(spark, str(tmp_path)).collect()}
     assert got == {"a.parquet": 1200, ".hidden.parquet": 10, "_SUCCESS": 0}
+
+
+def test_recursive_listing_asks_once_per_folder(spark, tmp_path, monkeypatch):
+    for name in ("a.parquet", "x/b.parquet", "x/c.parquet", "x/y/_d"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * len(name))
+    fs, root = feed.file_system(spark, str(tmp_path))
+    asked = []
+
+    class FolderCalls:
+        def listStatus(self, path):
+            asked.append(path.toString())
+            return fs.listStatus(path)
+
+    monkeypatch.setattr(feed, "file_system", lambda *_: (FolderCalls(), root))
+    got = {r["path"].removeprefix(f"{root.toString()}/"): r["length"] for r in list_folder(spark, str(tmp_path), True).collect()}
+    assert got == {"a.parquet": 9, "x/b.parquet": 11, "x/c.parquet": 11, "x/y/_d": 6}
+    assert len(asked) == 3
